@@ -94,18 +94,18 @@ def ordered_numbering(
         *([F.coalesce(F.sum("_w").over(before), F.lit(0.0)).alias("_off_w")] if value else []),
     )
     w = Window.partitionBy("_bucket").orderBy(*sort)
-    numbered = b.repartitionByRange(n_buckets, "_bucket").withColumn("_rn", F.row_number().over(w))
+    numbered = b.repartitionByRange(n_buckets, "_bucket").withColumn("__rn", F.row_number().over(w))
     if value:
         numbered = numbered.withColumn(
-            "_cum", F.sum(F.col(value)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            "__run", F.sum(F.col(value)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         )
     # ``offsets`` has one row per bucket, a bound fixed by the bucket count.
     out = numbered.join(F.broadcast(offsets), "_bucket")
     if position:
-        out = out.withColumn(position, (F.lit(start - 1) + F.col("_off_n") + F.col("_rn")).cast("long"))
+        out = out.withColumn(position, (F.lit(start - 1) + F.col("_off_n") + F.col("__rn")).cast("long"))
     if value and running:
-        out = out.withColumn(running, F.col("_off_w") + F.col("_cum"))
-    return out.drop("_bucket", "_rn", "_cum", "_off_n", "_off_w")
+        out = out.withColumn(running, F.col("_off_w") + F.col("__run"))
+    return out.drop("_bucket", "__rn", "__run", "_off_n", "_off_w")
 
 
 def surrogate_keys(df: DataFrame, order: list[tuple[str, bool]] | str, key: str, start: int = 1,

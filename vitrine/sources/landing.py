@@ -31,11 +31,26 @@ def with_missing_as_null(df: DataFrame, fields: list[str]) -> DataFrame:
     return df.select(*[null_missing_tokens(c).alias(c) if c in fields else c for c in df.columns if c in present])
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer splits than cores.
+
+    Parsing delivered text is CPU-bound work done before the first shuffle; a
+    file written as a single row group would otherwise be parsed by one task.
+    Rows are hash-partitioned by ``key`` (the key the cleaning later groups
+    by, so that grouping needs no second exchange). Large inputs already have
+    many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_bronze_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business register as delivered, missing tokens null, load columns kept."""
-    return with_missing_as_null(read_table(spark, data_dir, "biz_raw"), BUSINESS_RAW_FIELDS)
+    return spread(with_missing_as_null(read_table(spark, data_dir, "biz_raw"), BUSINESS_RAW_FIELDS), "business_id")
 
 
 def read_bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales as delivered, missing tokens null, load columns kept."""
-    return with_missing_as_null(read_table(spark, data_dir, "txn_raw"), SALES_RAW_FIELDS)
+    return spread(with_missing_as_null(read_table(spark, data_dir, "txn_raw"), SALES_RAW_FIELDS), "transaction_id")
