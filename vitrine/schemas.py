@@ -86,3 +86,32 @@ DECLARED_KINDS = {
     },
     "pipeline_executions": {"execution_id": "integer", "registros": "integer", "duracao_seg": "real"},
 }
+
+# Bronze tables as stored by extraction: raw text, load stamp and load order.
+BRONZE_BUSINESSES = _schema(*[(f, S, True) for f in BUSINESS_RAW_FIELDS], (INGEST_STAMP, TS, True), (ORDER, L, True))
+BRONZE_TRANSACTIONS = _schema(*[(f, S, True) for f in SALES_RAW_FIELDS], (INGEST_STAMP, TS, True), (ORDER, L, True))
+
+CLEAN_BUSINESSES = _schema(
+    ("business_id", S, True), ("nome", S, True), ("cnpj", S, True), ("categoria", S, True), ("setor", S, True),
+    ("cidade", S, True), ("estado", S, True), ("endereco", S, True), ("data_abertura", TS, True),
+    ("num_funcionarios", D, True), ("email", S, True), ("telefone", S, True), (INGEST_STAMP, TS, True),
+    (ORDER, L, True),
+)
+CLEAN_TRANSACTIONS = _schema(
+    ("transaction_id", S, True), ("business_id", S, True), ("data_venda", TS, True), ("valor", D, True),
+    ("quantidade", D, True), ("forma_pagamento", S, True), ("canal", S, True), ("avaliacao", D, True),
+    (INGEST_STAMP, TS, True), (ORDER, L, True),
+)
+
+# Declared schemas of every table a run saves as files.
+SAVED_TABLES = {
+    "stg_businesses": BRONZE_BUSINESSES,
+    "stg_transactions": BRONZE_TRANSACTIONS,
+    "clean_businesses": CLEAN_BUSINESSES,
+    "clean_transactions": CLEAN_TRANSACTIONS,
+    "dim_category": DIM_CATEGORY,
+    "dim_time": DIM_TIME,
+    "dim_business": DIM_BUSINESS,
+    "fact_sales": FACT_SALES,
+    "business_metrics": BUSINESS_METRICS,
+}
