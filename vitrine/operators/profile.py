@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from vitrine.functions.dates import iso_timestamp, parse_mixed_dates
 from vitrine.functions.numeric import coerce_numeric, coerce_numeric_comma
 from vitrine.operators.joins import lookup_join
-from vitrine.operators.ranks import exact_median
+from vitrine.operators.ranks import exact_medians
 
 EMPTY, CONSTANT, DATE, NUMERIC, CATEGORICAL = "vazia", "constante", "data", "numerica", "categorica"
 NULL_LABEL = "(vazio)"
@@ -96,10 +96,20 @@ def column_kinds(df: DataFrame) -> DataFrame:
     return out
 
 
+_KINDS: dict = {}
+
+
 def kinds_of(df: DataFrame) -> dict[str, str]:
-    """Column kinds as a dict (one small row per column reaches the driver)."""
-    found = {r["coluna"]: r["tipo"] for r in column_kinds(df).collect()}
-    return {c: found[c] for c in df.columns}
+    """Column kinds as a dict (one small row per column reaches the driver).
+
+    Kinds are remembered per session for plans with the same meaning, so the
+    profile sections of one table measure its columns once.
+    """
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _KINDS:
+        found = {r["coluna"]: r["tipo"] for r in column_kinds(df).collect()}
+        _KINDS[key] = {c: found[c] for c in df.columns}
+    return dict(_KINDS[key])
 
 
 def numeric_reading(df: DataFrame, name: str) -> Column:
@@ -144,7 +154,8 @@ def numeric_stats(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
         v = F.col(f"v{i}")
         aggs += [F.avg(v).alias(f"a{i}"), F.sum(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
                  F.max(v).alias(f"hi{i}"), F.stddev_samp(v).alias(f"sd{i}"), F.count_if(v.isNull()).alias(f"z{i}")]
-    medians = [exact_median(read, f"v{i}") for i in range(len(cols))]
+    medians = exact_medians(_long_values(read, [f"v{i}" for i in range(len(cols))],
+                                         {f"v{i}": F.col(f"v{i}") for i in range(len(cols))}))
     zero = F.lit(0.0)
 
     def filled(c):
@@ -153,7 +164,7 @@ def numeric_stats(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
     rows = [
         F.struct(
             F.lit(c).alias("coluna"), filled(F.col(f"a{i}")).alias("media"),
-            F.lit(float(medians[i]) if medians[i] is not None else 0.0).alias("mediana"),
+            F.lit(medians.get(f"v{i}") if medians.get(f"v{i}") is not None else 0.0).cast("double").alias("mediana"),
             filled(F.col(f"s{i}")).alias("soma"), filled(F.col(f"lo{i}")).alias("minimo"),
             filled(F.col(f"hi{i}")).alias("maximo"), filled(F.col(f"sd{i}")).alias("desvio"),
             F.col(f"z{i}").cast("long").alias("nulos"),
