@@ -1,9 +1,11 @@
 """Joins of a large fact-like table to a dimension-like table.
 
-The smaller side is broadcast only after its row count has been checked
-against a limit; beyond it the join is a shuffle join, where adaptive query
-execution splits partitions of hot keys (a single key may hold a large share
-of the fact) and replicates the matching dimension rows.
+The smaller side is broadcast only when its size is known to be small:
+either a row count the caller has checked, or the optimizer's size estimate
+(from file sizes, without running a job) under a byte limit. Otherwise the
+join is a shuffle join, in which adaptive query execution splits partitions
+of hot keys (a single key may hold a large share of the fact) and may still
+switch to a broadcast once the real shuffle sizes are known.
 """
 
 from __future__ import annotations
@@ -12,16 +14,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def _conf(df: DataFrame, key: str, default: int) -> int:
+    value = df.sparkSession.conf.get(key, None)
+    return int(value) if value else default
 
 
 def max_broadcast_rows(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("vitrine.broadcast.maxRows", None)
-    return int(conf) if conf else DEFAULT_MAX_BROADCAST_ROWS
+    return _conf(df, "vitrine.broadcast.maxRows", DEFAULT_MAX_BROADCAST_ROWS)
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run), or None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, rows: int | None = None) -> bool:
+    """Whether ``df`` is known to be small enough to broadcast."""
+    if rows is not None:
+        return rows <= max_broadcast_rows(df)
+    size = estimated_bytes(df)
+    return size is not None and size <= _conf(df, "vitrine.broadcast.maxBytes", DEFAULT_MAX_BROADCAST_BYTES)
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner", dim_rows: int | None = None) -> DataFrame:
-    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its checked row count is small."""
-    n = dim.count() if dim_rows is None else dim_rows
-    if n <= max_broadcast_rows(fact):
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its size is known to be small."""
+    if is_small(dim, dim_rows):
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)

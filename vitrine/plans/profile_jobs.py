@@ -13,7 +13,8 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return p.column_kinds(_sales(spark, data_dir))
+    kinds = p.kinds_of(_sales(spark, data_dir))
+    return spark.createDataFrame(list(kinds.items()), "coluna string, tipo string")
 
 
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:

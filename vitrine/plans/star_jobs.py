@@ -10,10 +10,13 @@ from vitrine.plans.gold import STAR_TABLES, star_for
 
 
 def table_counts(tables: dict, names: list[str]) -> DataFrame:
-    """One row per table with its row count (each count reads only Parquet metadata)."""
-    spark = next(iter(tables.values())).sparkSession
-    rows = [(n, tables[n].count()) for n in names]
-    return spark.createDataFrame(rows, "tabela string, registros bigint")
+    """One row per table with its row count, as one plan (counts of written tables read file metadata)."""
+    parts = [tables[n].agg(F.count(F.lit(1)).alias("registros")).select(F.lit(n).alias("tabela"), "registros")
+             for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def transform_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,15 +75,26 @@ class Warehouse:
             if reset or not self.exists(name):
                 self.replace(name, self.spark.createDataFrame([], schema))
 
+    def _count(self, name: str, *labels) -> DataFrame:
+        """One row (labels..., registros) counting a table; a missing table counts 0."""
+        cols = [F.lit(v).alias(k) for k, v in labels]
+        if not self.exists(name):
+            return self.spark.range(1).select(*cols, F.lit(0).cast("long").alias("registros"))
+        return self.read(name).agg(F.count(F.lit(1)).alias("registros")).select(*cols, "registros")
+
+    def _union(self, parts: list[DataFrame]) -> DataFrame:
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def counts(self) -> DataFrame:
-        """Row counts of the seven tables (a missing table counts 0)."""
-        rows = [(n, self.read(n).count() if self.exists(n) else 0) for n in WAREHOUSE_TABLES]
-        return self.spark.createDataFrame(rows, "tabela string, registros bigint")
+        """Row counts of the seven tables (a missing table counts 0), as one lazy plan."""
+        return self._union([self._count(n, ("tabela", n)) for n in WAREHOUSE_TABLES])
 
     def lineage(self) -> DataFrame:
-        """Row counts per layer: bronze staging, silver dimensions, gold fact."""
-        rows = [(layer, n, self.read(n).count() if self.exists(n) else 0) for layer, n in LAYERS]
-        return self.spark.createDataFrame(rows, "camada string, tabela string, registros bigint")
+        """Row counts per layer: bronze staging, silver dimensions, gold fact, as one lazy plan."""
+        return self._union([self._count(n, ("camada", layer), ("tabela", n)) for layer, n in LAYERS])
 
     def tables(self) -> dict:
         return {n: self.read(n) for n in WAREHOUSE_TABLES if self.exists(n)}
