@@ -76,17 +76,15 @@ def revenue_rating_profile(metrics: DataFrame) -> DataFrame:
 
 def pareto_80_20(metrics: DataFrame, share: float = 0.8) -> DataFrame:
     """Cumulative revenue share from the largest business down; flags the fewest reaching ``share``."""
-    total = metrics.agg(F.sum("receita_total").alias("_total"))
+    total = F.lit(metrics.agg(F.sum("receita_total")).first()[0])
     ranked = ordered_numbering(
         metrics.select("business_key", "receita_total"),
         [("receita_total", False), ("business_key", True)],
         position="posicao", value="receita_total", running="_cum",
     )
-    # ``total`` is a single-row aggregate.
-    joined = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-    cum_share = F.col("_cum") / F.col("_total")
-    before = (F.col("_cum") - F.col("receita_total")) / F.col("_total")
-    return joined.select(
+    cum_share = F.col("_cum") / total
+    before = (F.col("_cum") - F.col("receita_total")) / total
+    return ranked.select(
         F.col("posicao").cast("long"), "business_key", "receita_total",
         cum_share.alias("share_acumulada"), (before < F.lit(share)).alias("pareto"),
     )

@@ -175,16 +175,12 @@ def mart_recent_runs(run_log: DataFrame, n: int = 50) -> DataFrame:
 
 def headline_stats(wide: DataFrame, after_checks: DataFrame) -> DataFrame:
     """Sales count, revenue, distinct businesses and passed/total after-cleaning checks."""
-    sales = wide.agg(
+    ok, total = after_checks.agg(
+        F.count_if(F.col("status") == "PASS"), F.count(F.lit(1))).first()
+    return wide.agg(
         F.count(F.lit(1)).alias("qtd_vendas"),
         F.sum("valor").alias("receita"),
         F.count_distinct("business_id").alias("negocios"),
-        F.lit(1).alias("_one"),
+        F.lit(ok).cast("long").alias("checks_ok"),
+        F.lit(total).cast("long").alias("checks_total"),
     )
-    checks = after_checks.agg(
-        F.count_if(F.col("status") == "PASS").alias("checks_ok"),
-        F.count(F.lit(1)).alias("checks_total"),
-        F.lit(1).alias("_one"),
-    )
-    # Both sides are single-row aggregates.
-    return sales.join(checks, "_one").select("qtd_vendas", "receita", "negocios", "checks_ok", "checks_total")

@@ -82,6 +82,16 @@ def ordered_numbering(
     lead, lead_asc = order[0]
     bucket, n_buckets = _bucket_column(df, lead, lead_asc, rows_per_bucket)
     sort = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+    if n_buckets == 1:
+        # At most ``rows_per_bucket`` rows (a counted bound): one ordered window, no offsets.
+        w = Window.orderBy(*sort)
+        out = df
+        if position:
+            out = out.withColumn(position, (F.lit(start - 1) + F.row_number().over(w)).cast("long"))
+        if value and running:
+            out = out.withColumn(running, F.sum(F.col(value)).over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        return out
     b = df.withColumn("_bucket", bucket)
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value:

@@ -123,13 +123,13 @@ def run_checks(df: DataFrame, checks: list[Check], first_order: int = 1) -> Data
 def referential_check(child: DataFrame, parent: DataFrame, column: str = "business_id", order: int = 1) -> DataFrame:
     """Child rows whose key is null or matches no non-null parent key."""
     per_key = child.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(column).where(F.col(column).isNotNull()).distinct()
-    orphans = lookup_join(per_key, parents, column, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_v"))
-    total = child.agg(F.count(F.lit(1)).alias("_total"))
+    parents = parent.select(column).where(F.col(column).isNotNull()).distinct().withColumn("_found", F.lit(True))
+    row = lookup_join(per_key, parents, column, "left").agg(
+        F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_n"))), F.lit(0)).alias("_v"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_total"),
+    )
     check = Check("Integridade referencial", column, F.col("_v"), "0",
                   F.lit("transações sem negócio correspondente"))
-    # Both sides are single-row aggregates.
-    row = orphans.withColumn("_one", F.lit(1)).join(total.withColumn("_one", F.lit(1)), "_one")
     result = F.struct(F.lit(order).alias("ordem"), *_result(check, F.col("_v"), F.col("_total")))
     return row.select(F.inline(F.array(result)))
 
