@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import clean
+from vitrine.plans import reference_sql as ref
 from vitrine.operators.ordering import surrogate_keys as number_rows
 from vitrine.plans.gold import star_for
 from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales
@@ -48,3 +49,18 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free sale keys from 1 in load order over the kept sales."""
     kept = star_for(spark, data_dir)["clean_transactions"]
     return number_rows(kept.select("transaction_id", "ingest_order"), "ingest_order", "sale_key", start=1)
+
+
+# Reference SQL (DuckDB, over the landing tables as views) stating what each job returns.
+DROP_NULL_KEYS_SQL = "WITH " + ref.BRONZE_CTE + " SELECT transaction_id, ingest_order FROM bronze_txn WHERE transaction_id IS NOT NULL"
+DEDUP_KEEP_FIRST_SQL = ("WITH " + ref.BRONZE_CTE + " SELECT transaction_id, ingest_order, valor, canal FROM bronze_txn "
+                        "WHERE transaction_id IS NOT NULL "
+                        "QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingest_order) = 1")
+FILTER_VALID_SALES_SQL = ("WITH " + ref.BRONZE_CTE + ", p AS (SELECT ingest_order, transaction_id, "
+                          + ref.date("data_venda") + " AS data_venda, " + ref.money("valor") + " AS valor FROM bronze_txn) "
+                          "SELECT * FROM p WHERE data_venda IS NOT NULL AND valor > 0")
+CLEAN_TRANSACTIONS_SQL = "WITH " + ref.CLEAN_CTE + " SELECT * FROM clean_txn"
+CLEAN_BUSINESSES_SQL = "WITH " + ref.CLEAN_CTE + " SELECT * FROM clean_biz"
+DROP_ORPHANS_SQL = "WITH " + ref.STAR_CTE + " SELECT transaction_id, business_id FROM kept"
+SURROGATE_KEYS_SQL = ("WITH " + ref.STAR_CTE + " SELECT transaction_id, ingest_order, "
+                      "row_number() OVER (ORDER BY ingest_order) AS sale_key FROM kept")

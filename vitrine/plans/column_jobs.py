@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import cnpj, dates, numeric, regions, text
+from vitrine.plans import reference_sql as ref
 from vitrine.operators.clean import clean_transactions
 from vitrine.sources.landing import read_bronze_sales, read_table
 
@@ -83,3 +84,20 @@ def unit_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = clean_transactions(read_bronze_sales(spark, data_dir))
     return sales.select("transaction_id", "valor", "quantidade",
                         numeric.unit_ticket("valor", "quantidade").alias("ticket_medio"))
+
+
+# Reference SQL (DuckDB, over the landing tables as views) stating what each job returns.
+NORMALIZE_TEXT_SQL = f"SELECT nome, {ref.norm('nome')} AS nome_norm FROM (SELECT DISTINCT nome FROM biz_raw)"
+NORMALIZE_CASE_SQL = f"SELECT nome, {ref.title('nome')} AS nome_title FROM (SELECT DISTINCT nome FROM biz_raw)"
+CNPJ_NORMALIZE_SQL = f"SELECT cnpj, {ref.cnpj_digits('cnpj')} AS cnpj_digitos FROM (SELECT DISTINCT cnpj FROM biz_raw)"
+CNPJ_VALIDATE_SQL = f"SELECT cnpj, {ref.cnpj_valid('cnpj')} AS valido FROM (SELECT DISTINCT cnpj FROM biz_raw)"
+PARSE_MIXED_DATES_SQL = (f"SELECT data_venda, {ref.date('data_venda')} AS data "
+                         "FROM (SELECT DISTINCT data_venda FROM txn_raw)")
+PARSE_MONEY_SQL = f"SELECT valor, {ref.money('valor')} AS valor_num FROM (SELECT DISTINCT valor FROM txn_raw)"
+COERCE_NUMERIC_SQL = (f"SELECT quantidade, {ref.num('quantidade')} AS quantidade_num "
+                      "FROM (SELECT DISTINCT quantidade FROM txn_raw)")
+NULL_OUT_OF_RANGE_SQL = (f"SELECT avaliacao, CASE WHEN {ref.num('avaliacao')} BETWEEN 1 AND 5 "
+                         f"THEN {ref.num('avaliacao')} END AS avaliacao_num FROM (SELECT DISTINCT avaliacao FROM txn_raw)")
+STATE_TO_REGION_SQL = f"SELECT estado, {ref.region('estado')} AS regiao FROM (SELECT DISTINCT estado FROM biz_raw)"
+UNIT_TICKET_SQL = ("WITH " + ref.CLEAN_CTE + " SELECT transaction_id, valor, quantidade, "
+                   "CASE WHEN quantidade > 0 THEN valor / quantidade ELSE valor END AS ticket_medio FROM clean_txn")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import parse_money
 from vitrine.operators import quality as q
+from vitrine.plans import reference_sql as ref
 from vitrine.plans.gold import star_for
 from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales
 
@@ -60,3 +61,38 @@ def quality_gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.constraint_audit(star_for(spark, data_dir).tables)
+
+
+# Reference SQL (DuckDB, over the landing tables as views) stating what each check returns.
+def _check_sql(table: str, check: str, coluna: str, violations: str, limite: str, detalhe: str) -> str:
+    return (f"WITH {ref.BRONZE_CTE}, v AS (SELECT {violations} AS violacoes, count(*) AS total FROM {table}) "
+            f"SELECT '{check}' AS \"check\", '{coluna}' AS coluna, CASE WHEN violacoes = 0 THEN 'PASS' ELSE 'FAIL' END "
+            f"AS status, CAST(violacoes AS VARCHAR) AS valor, '{limite}' AS limite, {detalhe} AS detalhe, "
+            "violacoes, total FROM v")
+
+
+CHECK_COMPLETENESS_SQL = " UNION ALL ".join(
+    f"(WITH {ref.BRONZE_CTE}, v AS (SELECT count(*) FILTER (WHERE {c} IS NULL) AS violacoes, count(*) AS total "
+    f"FROM bronze_biz) SELECT 'Completude (sem nulos)' AS \"check\", '{c}' AS coluna, "
+    "CASE WHEN total > 0 AND violacoes / total <= 0.05 THEN 'PASS' ELSE 'FAIL' END AS status, "
+    "CASE WHEN total > 0 THEN printf('%.2f%%', 100.0 * violacoes / total) ELSE 'nan%' END AS valor, "
+    "'≤ 5%' AS limite, violacoes || ' de ' || total || ' registros' AS detalhe, violacoes, total FROM v)"
+    for c in q.BUSINESS_COMPLETENESS)
+CHECK_UNIQUENESS_SQL = _check_sql(
+    "bronze_txn", "Unicidade (sem duplicados)", "transaction_id",
+    "count(*) - count(DISTINCT coalesce(transaction_id, chr(0)))", "0", "'coluna transaction_id'")
+CHECK_NON_NEGATIVE_SQL = _check_sql(
+    "bronze_txn", "Consistência (sem negativos)", "valor_num", f"count(*) FILTER (WHERE {ref.money('valor')} < 0)",
+    "0", "'valores negativos em valor_num'")
+CHECK_RANGE_SQL = _check_sql(
+    "bronze_txn", "Faixa válida (1-5)", "avaliacao",
+    f"count(*) FILTER (WHERE {ref.num('avaliacao')} NOT BETWEEN 1 AND 5)", "0", "'valores fora de [1, 5]'")
+CHECK_CNPJ_SQL = _check_sql(
+    "bronze_biz", "Formato (CNPJ válido)", "cnpj",
+    f"count(*) FILTER (WHERE cnpj IS NOT NULL AND {ref.strip('cnpj')} <> '' AND NOT {ref.cnpj_valid('cnpj')})",
+    "0", "'CNPJs com dígito verificador incorreto'")
+CHECK_REFERENTIAL_SQL = _check_sql(
+    "bronze_txn", "Integridade referencial", "business_id",
+    "count(*) FILTER (WHERE business_id IS NULL OR business_id NOT IN "
+    "(SELECT business_id FROM bronze_biz WHERE business_id IS NOT NULL))",
+    "0", "'transações sem negócio correspondente'")
