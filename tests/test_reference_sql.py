@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from vitrine.plans import cleaning_jobs, column_jobs, mart_jobs, quality_jobs
+from vitrine.plans import analysis_jobs, cleaning_jobs, column_jobs, mart_jobs, quality_jobs, star_jobs
 
 from reference_compare import duck, same_rows
 
@@ -24,6 +24,18 @@ CASES = {
     "clean_businesses": (cleaning_jobs.clean_businesses, cleaning_jobs.CLEAN_BUSINESSES_SQL),
     "drop_orphans": (cleaning_jobs.drop_orphans, cleaning_jobs.DROP_ORPHANS_SQL),
     "surrogate_keys": (cleaning_jobs.surrogate_keys, cleaning_jobs.SURROGATE_KEYS_SQL),
+    "dim_category": (star_jobs.dim_category, star_jobs.DIM_CATEGORY_SQL),
+    "dim_time": (star_jobs.dim_time, star_jobs.DIM_TIME_SQL),
+    "dim_business": (star_jobs.dim_business, star_jobs.DIM_BUSINESS_SQL),
+    "business_metrics": (star_jobs.business_metrics, star_jobs.BUSINESS_METRICS_SQL),
+    "sales_wide": (star_jobs.sales_wide, star_jobs.SALES_WIDE_SQL),
+    "top_businesses": (analysis_jobs.top_businesses, analysis_jobs.TOP_BUSINESSES_SQL),
+    "category_month_heatmap": (analysis_jobs.category_month_heatmap, analysis_jobs.CATEGORY_MONTH_HEATMAP_SQL),
+    "weekday_vs_weekend": (analysis_jobs.weekday_vs_weekend, analysis_jobs.WEEKDAY_VS_WEEKEND_SQL),
+    "channel_evolution": (analysis_jobs.channel_evolution, analysis_jobs.CHANNEL_EVOLUTION_SQL),
+    "mom_trend": (analysis_jobs.mom_trend, analysis_jobs.MOM_TREND_SQL),
+    "pareto_80_20": (analysis_jobs.pareto_80_20, analysis_jobs.PARETO_80_20_SQL),
+    "filtered_kpis": (analysis_jobs.filtered_kpis, analysis_jobs.FILTERED_KPIS_SQL),
     "mart_kpis": (mart_jobs.mart_kpis, mart_jobs.MART_KPIS_SQL),
     "mart_monthly_revenue": (mart_jobs.mart_monthly_revenue, mart_jobs.MART_MONTHLY_REVENUE_SQL),
     "mart_business_ranking": (mart_jobs.mart_business_ranking, mart_jobs.MART_BUSINESS_RANKING_SQL),
