@@ -1,11 +1,12 @@
-"""A Parquet warehouse of seven declared tables with versioned replacement.
-
-Each table is a folder of versions ``v000001``, ``v000002``, ... A version
-is visible once Spark has committed it (its ``_SUCCESS`` marker exists), so
-a replacement is written beside the current version and becomes current in
-one step; readers never see a half-written table, and a stopped load leaves
-the previous version current. Appends (run log, new dimension rows) add
-files to the current version.
+"""A Parquet warehouse of seven declared tables with atomic replaces and appends.
+
+Each table is a folder of numbered segments: ``v000003-base`` holds a whole
+table, ``v000004-delta`` rows appended after it. A segment is visible once
+Spark has committed it (its ``_SUCCESS`` marker exists). A table is its
+latest committed base plus the committed deltas numbered after it, so a
+replacement or an append is written beside the current segments and becomes
+visible in one step: readers never see a half-written table, and a stopped
+load leaves the previous state in place. Older segments are left untouched.
 """
 
 from __future__ import annotations
@@ -37,37 +38,43 @@ class Warehouse:
         self.spark = spark
         self.root = root
 
-    def _versions(self, name: str) -> list[str]:
+    def _segments(self, name: str, committed: bool = True) -> list[str]:
         folder = os.path.join(self.root, name)
-        return [v for v in list_dirs(self.spark, folder)
-                if v.startswith("v") and path_exists(self.spark, os.path.join(folder, v, "_SUCCESS"))]
-
-    def current(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return os.path.join(self.root, name, versions[-1]) if versions else None
+        names = [v for v in list_dirs(self.spark, folder) if v.startswith("v") and "-" in v]
+        if committed:
+            names = [v for v in names if path_exists(self.spark, os.path.join(folder, v, "_SUCCESS"))]
+        return sorted(names)
+
+    def current(self, name: str) -> list[str]:
+        """Paths of the segments that make up the table now (empty when it does not exist)."""
+        segs = self._segments(name)
+        bases = [i for i, v in enumerate(segs) if v.endswith("-base")]
+        if not bases:
+            return []
+        return [os.path.join(self.root, name, v) for v in segs[bases[-1]:]]
 
     def exists(self, name: str) -> bool:
-        return self.current(name) is not None
+        return bool(self.current(name))
 
     def read(self, name: str) -> DataFrame:
-        path = self.current(name)
-        if path is None:
+        paths = self.current(name)
+        if not paths:
             raise FileNotFoundError(f"warehouse table {name} does not exist")
-        return self.spark.read.schema(WAREHOUSE_TABLES[name]).parquet(path)
+        return self.spark.read.schema(WAREHOUSE_TABLES[name]).parquet(*paths)
+
+    def _write_segment(self, name: str, df: DataFrame, kind: str) -> None:
+        segs = self._segments(name, committed=False)
+        nxt = int(segs[-1][1:7]) + 1 if segs else 1
+        path = os.path.join(self.root, name, f"v{nxt:06d}-{kind}")
+        to_declared(df, WAREHOUSE_TABLES[name]).write.mode("overwrite").parquet(path)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Write ``df`` as the next version of ``name`` (declared column order and types)."""
-        versions = [v for v in list_dirs(self.spark, os.path.join(self.root, name)) if v.startswith("v")]
-        nxt = int(versions[-1][1:]) + 1 if versions else 1
-        conformed = to_declared(df, WAREHOUSE_TABLES[name])
-        conformed.write.mode("overwrite").parquet(os.path.join(self.root, name, f"v{nxt:06d}"))
+        """Make ``df`` the whole table (declared column order and types)."""
+        self._write_segment(name, df, "base")
 
     def append(self, name: str, df: DataFrame) -> None:
-        path = self.current(name)
-        if path is None:
-            self.replace(name, df)
-            return
-        to_declared(df, WAREHOUSE_TABLES[name]).write.mode("append").parquet(path)
+        """Add the rows of ``df`` to the table (creating it when absent)."""
+        self._write_segment(name, df, "delta" if self.exists(name) else "base")
 
     def create(self, reset: bool = False) -> None:
         """Create missing tables empty; with ``reset``, start every table (run log included) empty."""
