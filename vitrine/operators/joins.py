@@ -3,9 +3,12 @@
 The smaller side is broadcast only when its size is known to be small:
 either a row count the caller has checked, or the optimizer's size estimate
 (from file sizes, without running a job) under a byte limit. Otherwise the
-join is a shuffle join, in which adaptive query execution splits partitions
-of hot keys (a single key may hold a large share of the fact) and may still
-switch to a broadcast once the real shuffle sizes are known.
+join is a shuffle join. A single key may hold a large share of the fact, so
+before a shuffle join the keys holding at least ``vitrine.join.hotShare`` of
+the fact's rows are found by one aggregate (at most 1 / share keys can pass,
+a proven bound): fact rows with those keys join the matching dimension rows
+by broadcast, and only the other rows are shuffled. Adaptive query execution
+still splits any partition that turns out skewed.
 """
 
 from __future__ import annotations
@@ -42,8 +45,33 @@ def is_small(df: DataFrame, rows: int | None = None) -> bool:
     return size is not None and size <= _conf(df, "vitrine.broadcast.maxBytes", DEFAULT_MAX_BROADCAST_BYTES)
 
 
+DEFAULT_HOT_SHARE = 0.01
+
+
+def hot_keys(fact: DataFrame, key: str, share: float) -> list:
+    """Non-null keys holding at least ``share`` of the fact's rows (at most 1 / share of them)."""
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    n = counts.agg(F.sum("_n")).first()[0] or 0
+    top = counts.where(F.col(key).isNotNull() & (F.col("_n") >= F.lit(share * n)))
+    return [r[key] for r in top.limit(int(1 / share) + 1).collect()] if n else []
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner", dim_rows: int | None = None) -> DataFrame:
-    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its size is known to be small."""
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its size is known to be small.
+
+    For a shuffle join on one key column, rows of hot keys are joined by
+    broadcasting only the dimension rows of those keys; ``dim`` is expected to
+    hold one row per key, so that part is bounded by the number of hot keys.
+    """
     if is_small(dim, dim_rows):
         return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
+    share = float(fact.sparkSession.conf.get("vitrine.join.hotShare", str(DEFAULT_HOT_SHARE)))
+    if not isinstance(on, str) or share <= 0 or how not in ("inner", "left", "left_semi", "left_anti"):
+        return fact.join(dim, on, how)
+    hot = hot_keys(fact, on, share)
+    if not hot:
+        return fact.join(dim, on, how)
+    is_hot = F.col(on).isin(hot)
+    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), on, how)
+    cold_part = fact.where(~is_hot | F.col(on).isNull()).join(dim.where(~is_hot), on, how)
+    return hot_part.unionByName(cold_part)
