@@ -36,6 +36,7 @@ CASES = {
     "mom_trend": (analysis_jobs.mom_trend, analysis_jobs.MOM_TREND_SQL),
     "pareto_80_20": (analysis_jobs.pareto_80_20, analysis_jobs.PARETO_80_20_SQL),
     "filtered_kpis": (analysis_jobs.filtered_kpis, analysis_jobs.FILTERED_KPIS_SQL),
+    "sales_by_region_month": (analysis_jobs.sales_by_region_month, analysis_jobs.SALES_BY_REGION_MONTH_SQL),
     "mart_kpis": (mart_jobs.mart_kpis, mart_jobs.MART_KPIS_SQL),
     "mart_monthly_revenue": (mart_jobs.mart_monthly_revenue, mart_jobs.MART_MONTHLY_REVENUE_SQL),
     "mart_business_ranking": (mart_jobs.mart_business_ranking, mart_jobs.MART_BUSINESS_RANKING_SQL),

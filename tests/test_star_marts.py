@@ -113,3 +113,21 @@ def test_analyses_over_metrics(built):
     for r in mom:
         prev = (r["ano"] - 1, 12) if r["mes"] == 1 else (r["ano"], r["mes"] - 1)
         assert r["receita_anterior"] == (by[prev]["receita"] if prev in by else None)
+
+
+def test_churn_and_ticket_distribution(built):
+    from datetime import datetime as dt
+    s, _, _, kept = built
+    metrics = s["business_metrics"]
+    rows = metrics.collect()
+    latest = max(r["ultima_venda"] for r in rows)
+    def to_day(k):
+        return dt.strptime(str(k), "%Y%m%d")
+
+    expected = {r["business_key"] for r in rows if (to_day(latest) - to_day(r["ultima_venda"])).days > 90}
+    assert {r["business_key"] for r in analyses.business_churn(metrics).collect()} == expected
+    wide = star.sales_wide(s["fact_sales"], s["dim_business"], s["dim_category"], s["dim_time"])
+    hist = analyses.ticket_distribution(wide).collect()
+    assert sum(r["contagem"] for r in hist) == len(kept)
+    cats = {r["categoria"] for r in hist}
+    assert len(hist) == 20 * len(cats)

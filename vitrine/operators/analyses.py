@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.joins import lookup_join
 from vitrine.operators.ordering import ordered_numbering
 from vitrine.operators.ranks import exact_median
 
@@ -119,3 +120,32 @@ def mom_trend(wide: DataFrame) -> DataFrame:
         F.when(F.col("receita_anterior") != 0,
                (F.col("receita") - F.col("receita_anterior")) / F.col("receita_anterior")).alias("variacao"),
     ).orderBy("ano", "mes")
+
+
+def sales_by_region_month(fact: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Count and revenue per region and calendar month (aggregated per business first)."""
+    per = fact.groupBy("business_key", (F.col("date_key") / 100).cast("int").alias("_ym")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("valor").alias("_v"))
+    joined = lookup_join(per, businesses.select("business_key", "regiao"), "business_key", "left")
+    return joined.groupBy("regiao", (F.col("_ym") / 100).cast("int").alias("ano"),
+                          (F.col("_ym") % 100).cast("int").alias("mes")).agg(
+        F.sum("_n").alias("qtd_vendas"), F.sum("_v").alias("receita")).orderBy("regiao", "ano", "mes")
+
+
+def business_churn(metrics: DataFrame, days: int = 90) -> DataFrame:
+    """Businesses whose last sale is more than ``days`` days before the latest sale of all."""
+    last = F.to_date(F.col("ultima_venda").cast("string"), "yyyyMMdd")
+    latest = metrics.agg(F.max("ultima_venda")).first()[0]
+    if latest is None:
+        return metrics.select("business_key", "nome", last.alias("ultima_venda"),
+                              F.lit(None).cast("int").alias("dias_sem_venda"), "receita_total").limit(0)
+    gap = F.datediff(F.to_date(F.lit(str(latest)), "yyyyMMdd"), last)
+    return metrics.where(gap > days).select(
+        "business_key", "nome", last.alias("ultima_venda"), gap.alias("dias_sem_venda"), "receita_total")
+
+
+def ticket_distribution(wide: DataFrame, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of sale amounts per category."""
+    from vitrine.operators.profile import grouped_histogram
+    values = wide.select(F.col("categoria").alias("coluna"), F.col("valor").alias("v"))
+    return grouped_histogram(values, bins).withColumnRenamed("coluna", "categoria")

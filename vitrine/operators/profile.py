@@ -262,10 +262,21 @@ def histogram(df: DataFrame, kinds: dict[str, str], bins: int = 20) -> DataFrame
     if not cols:
         return df.sparkSession.createDataFrame(
             [], "coluna string, bin int, inicio double, fim double, contagem bigint")
-    values = _long_values(df, cols, {c: numeric_reading(df, c) for c in cols}).where(F.col("v").isNotNull())
+    values = _long_values(df, cols, {c: numeric_reading(df, c) for c in cols})
+    return grouped_histogram(values, bins, groups=len(cols))
+
+
+def grouped_histogram(values: DataFrame, bins: int = 20, groups: int | None = None) -> DataFrame:
+    """Equal-width bin counts of ``v`` per ``coluna`` of a long (coluna, v) table, empty bins included.
+
+    Bin i covers [lo + (i - 1) w, lo + i w) with w = (hi - lo) / bins; the
+    maximum joins the last bin and a constant group puts every value in bin 1.
+    The per-group ranges are one small row per group.
+    """
+    values = values.where(F.col("v").isNotNull())
     ranges = values.groupBy("coluna").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    binned = lookup_join(values, ranges, "coluna", dim_rows=len(cols)).select(
+    binned = lookup_join(values, ranges, "coluna", dim_rows=groups).select(
         "coluna",
         F.when(F.col("hi") == F.col("lo"), F.lit(1))
         .otherwise(F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)))

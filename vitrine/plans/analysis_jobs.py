@@ -51,6 +51,19 @@ def mom_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.mom_trend(_wide(spark, data_dir))
 
 
+def sales_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = star_for(spark, data_dir)
+    return a.sales_by_region_month(s["fact_sales"], s["dim_business"])
+
+
+def business_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.business_churn(star_for(spark, data_dir)["business_metrics"])
+
+
+def ticket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.ticket_distribution(_wide(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over the landing tables as views) stating what each analysis returns.
 _WIDE = "WITH " + star_jobs.SALES_WIDE_SQL[len("WITH "):].replace("SELECT f.transaction_id", ", w AS (SELECT f.transaction_id", 1) + ") "
 TOP_BUSINESSES_SQL = "WITH " + ref.STAR_CTE + (
@@ -86,3 +99,8 @@ FILTERED_KPIS_SQL = _WIDE + (
     "SELECT count(*) AS total_vendas, round(sum(valor), 2) AS receita_total, round(avg(valor), 2) AS ticket_medio, "
     "count(DISTINCT business_id) AS negocios_ativos, round(avg(avaliacao), 2) AS avaliacao_media, "
     "strftime(min(data), '%Y-%m-%d') AS primeira_venda, strftime(max(data), '%Y-%m-%d') AS ultima_venda FROM k")
+SALES_BY_REGION_MONTH_SQL = "WITH " + ref.STAR_CTE + (
+    " SELECT b.regiao, CAST(f.date_key / 10000 AS INTEGER) AS ano, CAST((f.date_key // 100) % 100 AS INTEGER) AS mes, "
+    "count(*) AS qtd_vendas, sum(f.valor) AS receita FROM fact f JOIN dim_business b USING (business_key) "
+    "GROUP BY b.regiao, CAST(f.date_key / 10000 AS INTEGER), CAST((f.date_key // 100) % 100 AS INTEGER) "
+    "ORDER BY 1, 2, 3")

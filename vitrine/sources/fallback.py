@@ -24,7 +24,7 @@ def _from_database(spark: SparkSession, url: str | None, properties: dict | None
     try:
         tables = {n: read_jdbc(spark, url, n, properties=properties) for n in GOLD_TABLES}
         for df in tables.values():
-            df.schema  # resolving the schema reaches the database
+            _ = df.schema  # resolving the schema reaches the database
         return tables
     except Exception:
         return None
