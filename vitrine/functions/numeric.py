@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import WHITESPACE, _col
+from vitrine.functions.text import WHITESPACE, WHITESPACE_CHARS, _col
 
 # Optional sign, digits with an optional '.' fraction (or a leading '.'), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -41,7 +41,7 @@ def coerce_numeric_comma(c) -> Column:
 
 def strip_money_noise(c) -> Column:
     """Remove every 'R', '$' and white-space character."""
-    return F.regexp_replace(_col(c), "[R$" + WHITESPACE[1:], "")
+    return F.translate(_col(c), "R$" + WHITESPACE_CHARS, "")
 
 
 def parse_money(c) -> Column:

@@ -25,6 +25,11 @@ MISSING_TOKENS = [
 # ideographic space. An explicit class is much faster than Unicode classes.
 WHITESPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 WHITESPACE_RUN = WHITESPACE + "+"
+# The same characters as a plain string, for trimming without a regular expression.
+WHITESPACE_CHARS = "".join(chr(c) for c in [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+])
 
 
 def _col(c) -> Column:
@@ -49,7 +54,7 @@ def normalize_text(c) -> Column:
 
 def strip_whitespace(c) -> Column:
     """Leading and trailing Unicode white space removed; inner text unchanged."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def title_case(c) -> Column:
