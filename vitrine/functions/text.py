@@ -82,3 +82,8 @@ def normalize_name(c) -> Column:
 def normalize_label(c) -> Column:
     """Upper-case label form used for codes, states, payment methods and channels."""
     return F.upper(normalize_text(c))
+
+
+def naive_timestamp(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive Python datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.dates import parse_trimmed_dates
 from vitrine.functions.numeric import coerce_numeric, null_out_of_range, parse_compact_money, strip_money_noise
-from vitrine.functions.text import normalize_label, strip_whitespace
+from vitrine.functions.text import naive_timestamp, normalize_label, strip_whitespace
 from vitrine.schemas import ORDER, SALES_RAW_FIELDS
 from vitrine.sources.files import list_dirs, path_exists
 from vitrine.sources.landing import with_missing_as_null
@@ -82,7 +82,7 @@ def process_batch(spark: SparkSession, root: str, first: DataFrame, batch_id: in
     if prev_progress:
         seen_until = spark.read.schema(PROGRESS_SCHEMA).parquet(prev_progress).first()[0]
         if seen_until is not None:
-            emitted = first.where(F.col("first.data_ingestao") > F.lit(seen_until))
+            emitted = first.where(F.col("first.data_ingestao") > naive_timestamp(seen_until))
     cleaned = clean_first_rows(emitted)
     cleaned.write.mode("overwrite").parquet(os.path.join(root, SALES, f"batch={batch_id}"))
     stored = spark.read.parquet(os.path.join(root, SALES, f"batch={batch_id}"))
