@@ -43,8 +43,8 @@ def column_kinds(df: DataFrame) -> DataFrame:
     """One row per column: coluna and tipo (vazia, constante, data, numerica, categorica).
 
     Measured on the whole column. Text columns are unpivoted into
-    (column, value) rows so that each parser appears once in the plan, and
-    counted per column by one aggregate with map-side combining.
+    (column, value) rows and counted per distinct value first (map-side
+    combined), so each distinct value is parsed once and weighted by its count.
     """
     spark = df.sparkSession
     fields = df.schema.fields
@@ -55,11 +55,14 @@ def column_kinds(df: DataFrame) -> DataFrame:
         long = df.select(F.inline(F.array(*[
             F.struct(F.lit(i).alias("_i"), F.col(c).alias("v")) for i, c in enumerate(texts)
         ])))
-        stats = long.groupBy("_i").agg(
-            F.count("v").alias("n"),
-            (F.min("v") == F.max("v")).alias("k"),
-            F.count_if(parse_mixed_dates("v").isNotNull() | iso_timestamp("v").isNotNull()).alias("d"),
-            F.count_if(coerce_numeric("v").isNotNull() | coerce_numeric_comma("v").isNotNull()).alias("m"),
+        values = long.where(F.col("v").isNotNull()).groupBy("_i", "v").agg(F.count(F.lit(1)).alias("_c"))
+        dated = parse_mixed_dates("v").isNotNull() | iso_timestamp("v").isNotNull()
+        numeric = coerce_numeric("v").isNotNull() | coerce_numeric_comma("v").isNotNull()
+        stats = values.groupBy("_i").agg(
+            F.sum("_c").alias("n"),
+            (F.count(F.lit(1)) == 1).alias("k"),
+            F.coalesce(F.sum(F.when(dated, F.col("_c"))), F.lit(0)).alias("d"),
+            F.coalesce(F.sum(F.when(numeric, F.col("_c"))), F.lit(0)).alias("m"),
         )
         names = F.element_at(F.array(*[F.lit(c) for c in texts]), F.col("_i") + 1)
         n, d, m = F.col("n"), F.col("d"), F.col("m")
