@@ -60,3 +60,37 @@ def test_time_series_rolls_up_past_ninety_points(spark):
     many = [(datetime(2024, 1 + i // 28, 1 + i % 28),) for i in range(28 * 4)]
     rolled = p.time_series(spark.createDataFrame(many, "t timestamp_ntz"), {"t": "data"}).collect()
     assert sorted(r["ponto"] for r in rolled) == ["2024-01", "2024-02", "2024-03", "2024-04"]
+
+
+def test_profile_sections_match_plain_python(spark, small_dir):
+    import statistics
+
+    from bruteforce import pnum
+    from vitrine.sources.landing import read_bronze_sales
+
+    df = read_bronze_sales(spark, small_dir)
+    kinds = p.kinds_of(df)
+    rows = [r.asDict() for r in df.collect()]
+    stats = {r["coluna"]: r for r in p.numeric_stats(df, kinds).collect()}
+    for c in p.numeric_columns(df, kinds):
+        vals = [float(r[c]) if not isinstance(r[c], str) else pnum(r[c].replace(",", "."))
+                for r in rows if r[c] is not None]
+        present = [v for v in vals if v is not None]
+        s = stats[c]
+        assert s["mediana"] == statistics.median(present)
+        assert abs(s["soma"] - sum(present)) < 1e-6 * max(1.0, abs(sum(present)))
+        assert s["nulos"] == len(rows) - len(present)
+    top = p.top_values(df, kinds).collect()
+    for c in {r["coluna"] for r in top}:
+        counts = {}
+        for r in rows:
+            v = r[c] if r[c] is not None else "(vazio)"
+            counts[v] = counts.get(v, 0) + 1
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:8]
+        got = sorted((r["posicao"], r["valor"], r["contagem"]) for r in top if r["coluna"] == c)
+        assert [(v, n) for _, v, n in got] == best
+    hist = p.histogram(df, kinds).collect()
+    for c in p.numeric_columns(df, kinds):
+        readable = [r for r in rows if r[c] is not None
+                    and (not isinstance(r[c], str) or pnum(r[c].replace(",", ".")) is not None)]
+        assert sum(r["contagem"] for r in hist if r["coluna"] == c) == len(readable)
