@@ -53,6 +53,8 @@ CASES = {
     "check_range": (quality_jobs.check_range, quality_jobs.CHECK_RANGE_SQL),
     "check_cnpj": (quality_jobs.check_cnpj, quality_jobs.CHECK_CNPJ_SQL),
     "check_referential": (quality_jobs.check_referential, quality_jobs.CHECK_REFERENTIAL_SQL),
+    "quality_suite": (quality_jobs.quality_suite, quality_jobs.QUALITY_SUITE_SQL),
+    "quality_before_after": (quality_jobs.quality_before_after, quality_jobs.QUALITY_BEFORE_AFTER_SQL),
 }
 
 

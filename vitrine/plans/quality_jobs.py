@@ -96,3 +96,48 @@ CHECK_REFERENTIAL_SQL = _check_sql(
     "count(*) FILTER (WHERE business_id IS NULL OR business_id NOT IN "
     "(SELECT business_id FROM bronze_biz WHERE business_id IS NOT NULL))",
     "0", "'transações sem negócio correspondente'")
+
+
+def _suite_sql(biz: str, txn: str, valor_text: str) -> str:
+    """The sixteen checks over two relations, one SELECT per check, in suite order."""
+    def completeness(table: str, column: str) -> str:
+        return (f"SELECT 'Completude (sem nulos)', '{column}', CASE WHEN count(*) > 0 AND "
+                f"count(*) FILTER (WHERE {column} IS NULL) / count(*) <= 0.05 THEN 'PASS' ELSE 'FAIL' END, "
+                f"CASE WHEN count(*) > 0 THEN printf('%.2f%%', 100.0 * count(*) FILTER (WHERE {column} IS NULL) "
+                f"/ count(*)) ELSE 'nan%' END, '≤ 5%', (count(*) FILTER (WHERE {column} IS NULL)) || ' de ' || "
+                f"count(*) || ' registros', count(*) FILTER (WHERE {column} IS NULL), count(*) FROM {table}")
+
+    def counted(table: str, check: str, column: str, violations: str, detail: str) -> str:
+        return (f"SELECT '{check}', '{column}', CASE WHEN {violations} = 0 THEN 'PASS' ELSE 'FAIL' END, "
+                f"CAST({violations} AS VARCHAR), '0', '{detail}', {violations}, count(*) FROM {table}")
+
+    parts = [completeness(biz, c) for c in q.BUSINESS_COMPLETENESS]
+    parts.append(counted(biz, "Unicidade (sem duplicados)", "business_id",
+                         "(count(*) - count(DISTINCT coalesce(business_id, chr(0))))", "coluna business_id"))
+    parts.append(counted(biz, "Formato (CNPJ válido)", "cnpj",
+                         f"count(*) FILTER (WHERE cnpj IS NOT NULL AND {ref.strip('cnpj')} <> '' "
+                         f"AND NOT {ref.cnpj_valid('cnpj')})", "CNPJs com dígito verificador incorreto"))
+    parts += [completeness(txn, c) for c in q.SALES_COMPLETENESS]
+    parts.append(counted(txn, "Unicidade (sem duplicados)", "transaction_id",
+                         "(count(*) - count(DISTINCT coalesce(transaction_id, chr(0))))", "coluna transaction_id"))
+    parts.append(counted(txn, "Consistência (sem negativos)", "valor_num",
+                         f"count(*) FILTER (WHERE {ref.money(valor_text)} < 0)", "valores negativos em valor_num"))
+    parts.append(counted(txn, "Faixa válida (1-5)", "avaliacao",
+                         f"count(*) FILTER (WHERE {ref.num('CAST(avaliacao AS VARCHAR)')} NOT BETWEEN 1 AND 5)",
+                         "valores fora de [1, 5]"))
+    parts.append(counted(txn, "Integridade referencial", "business_id",
+                         f"count(*) FILTER (WHERE business_id IS NULL OR business_id NOT IN "
+                         f"(SELECT business_id FROM {biz} WHERE business_id IS NOT NULL))",
+                         "transações sem negócio correspondente"))
+    cols = '"check", coluna, status, valor, limite, detalhe, violacoes, total'
+    return " UNION ALL ".join(f"SELECT {i} AS ordem, * FROM ({sql}) AS c{i}({cols})"
+                              for i, sql in enumerate(parts, start=1))
+
+
+QUALITY_SUITE_SQL = (f"WITH {ref.BRONZE_CTE} SELECT CAST(ordem AS INTEGER) AS ordem, \"check\", coluna, status, valor, "
+                     f"limite, detalhe, violacoes, total FROM ({_suite_sql('bronze_biz', 'bronze_txn', 'valor')})")
+QUALITY_BEFORE_AFTER_SQL = (
+    f"WITH {ref.STAR_CTE} SELECT etapa, CAST(ordem AS INTEGER) AS ordem, \"check\", coluna, status, valor, limite, "
+    "detalhe, violacoes, total FROM ("
+    f"SELECT 'antes' AS etapa, * FROM ({_suite_sql('bronze_biz', 'bronze_txn', 'valor')}) UNION ALL "
+    f"SELECT 'depois' AS etapa, * FROM ({_suite_sql('clean_biz', 'kept', 'CAST(valor AS VARCHAR)')}))")
