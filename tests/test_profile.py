@@ -1,6 +1,6 @@
 from datetime import datetime
 
-from vitrine.operators import profile as p
+from vitrine.operators import profiling as p
 
 
 def test_kinds(spark):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.quality import quality_before_after
 from vitrine.schemas import DIM_CATEGORY
-from vitrine.sources import api, csv, parquet_gold, report
+from vitrine.sources import api, parquet_gold, report
+from vitrine.sources import delimited as csv
 
 
 def test_csv_round_trip_keeps_null_and_empty_apart(spark, tmp_dir):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.ordering import ordered_numbering
+from vitrine.operators.profiling import grouped_histogram
 from vitrine.operators.ranks import exact_median
 
 
@@ -146,6 +147,5 @@ def business_churn(metrics: DataFrame, days: int = 90) -> DataFrame:
 
 def ticket_distribution(wide: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width histogram of sale amounts per category."""
-    from vitrine.operators.profile import grouped_histogram
     values = wide.select(F.col("categoria").alias("coluna"), F.col("valor").alias("v"))
     return grouped_histogram(values, bins).withColumnRenamed("coluna", "categoria")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import profile as p
+from vitrine.operators import profiling as p
 from vitrine.sources.landing import read_bronze_sales
 
 

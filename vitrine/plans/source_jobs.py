@@ -17,7 +17,7 @@ from vitrine.plans.warehouse import conform_schema as conform
 from vitrine.schemas import SALES_RAW_FIELDS
 from vitrine.session import scratch_path
 from vitrine.sources.api import paged_records
-from vitrine.sources.csv import write_csv_bundle
+from vitrine.sources.delimited import write_csv_bundle
 from vitrine.sources.landing import read_bronze_sales, read_table
 from vitrine.sources.parquet_gold import GOLD_TABLES, read_gold, write_gold
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.schemas import SAVED_TABLES
-from vitrine.sources.csv import read_typed_csv
+from vitrine.sources.delimited import read_typed_csv
 from vitrine.sources.files import path_exists
 from vitrine.sources.jdbc import read_jdbc
 from vitrine.sources.parquet_gold import GOLD_TABLES, has_gold, read_gold
