@@ -48,8 +48,8 @@ def _bounds(df: DataFrame, name: str, n_rows: int, n_buckets: int, numeric: bool
     return sorted(set(q for q in qs if q is not None))
 
 
-def _bucket_column(df: DataFrame, name: str, ascending: bool, rows_per_bucket: int):
-    n_rows = df.count()
+def _bucket_column(df: DataFrame, name: str, ascending: bool, rows_per_bucket: int, rows: int | None = None):
+    n_rows = df.count() if rows is None else rows
     n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
     if n_buckets == 1:
         return F.lit(0), 1
@@ -73,14 +73,16 @@ def ordered_numbering(
     value: str | None = None,
     running: str | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add a gap-free ``position`` (from ``start``) and optionally a running sum of ``value``.
 
     ``order`` is a list of (column, ascending) pairs; it should be a total order
-    (add a unique tie-breaker) for the numbering to be reproducible.
+    (add a unique tie-breaker) for the numbering to be reproducible. ``rows``
+    is the row count when the caller already knows it (it sizes the buckets).
     """
     lead, lead_asc = order[0]
-    bucket, n_buckets = _bucket_column(df, lead, lead_asc, rows_per_bucket)
+    bucket, n_buckets = _bucket_column(df, lead, lead_asc, rows_per_bucket, rows)
     sort = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
     if n_buckets == 1:
         # At most ``rows_per_bucket`` rows (a counted bound): one ordered window, no offsets.
@@ -119,8 +121,8 @@ def ordered_numbering(
 
 
 def surrogate_keys(df: DataFrame, order: list[tuple[str, bool]] | str, key: str, start: int = 1,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, rows: int | None = None) -> DataFrame:
     """Number rows gap-free from ``start`` in the given order, at any size and partitioning."""
     if isinstance(order, str):
         order = [(order, True)]
-    return ordered_numbering(df, order, position=key, start=start, rows_per_bucket=rows_per_bucket)
+    return ordered_numbering(df, order, position=key, start=start, rows_per_bucket=rows_per_bucket, rows=rows)

@@ -108,7 +108,7 @@ def kinds_of(df: DataFrame) -> dict[str, str]:
     Kinds are remembered per session for plans with the same meaning, so the
     profile sections of one table measure its columns once.
     """
-    key = (id(df.sparkSession), df.semanticHash())
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
     if key not in _KINDS:
         found = {r["coluna"]: r["tipo"] for r in column_kinds(df).collect()}
         _KINDS[key] = {c: found[c] for c in df.columns}

@@ -84,8 +84,13 @@ def fact_rows(kept_sales: DataFrame, businesses: DataFrame, batch_id: str) -> Da
 
 
 def fact_sales(kept_sales: DataFrame, businesses: DataFrame, batch_id: str, start: int = 1) -> DataFrame:
-    """Sales fact with ``sale_key`` numbered from ``start`` in load order."""
-    rows = surrogate_keys(fact_rows(kept_sales, businesses, batch_id), ORDER, "sale_key", start=start)
+    """Sales fact with ``sale_key`` numbered from ``start`` in load order.
+
+    The fact has one row per kept sale (the business lookup is a left join on
+    a unique key), so the kept sales' count sizes the numbering.
+    """
+    rows = surrogate_keys(fact_rows(kept_sales, businesses, batch_id), ORDER, "sale_key", start=start,
+                          rows=kept_sales.count())
     return rows.select(
         "sale_key", "transaction_id", "business_key", "date_key", "valor", "quantidade", "ticket_medio",
         "forma_pagamento", "canal", "avaliacao", "batch_id",

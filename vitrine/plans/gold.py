@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import clean, star
 from vitrine.session import scratch_path
+from vitrine.sources.files import path_exists
 from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales
 
 STAR_TABLES = [
@@ -69,8 +70,9 @@ def star_for(spark: SparkSession, data_dir: str, source: str = "csv") -> Star:
     Later calls in the same session read the written tables instead of
     cleaning the raw tables again, as a gold layer is meant to be used.
     """
-    key = (id(spark), os.path.abspath(data_dir), source)
-    if key not in _STARS:
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), source)
+    cached = _STARS.get(key)
+    if cached is None or not path_exists(spark, os.path.join(cached.root, "business_metrics", "_SUCCESS")):
         if source == "api":
             from vitrine.sources.api import read_api_bronze
             biz, txn = read_api_bronze(spark, data_dir)
