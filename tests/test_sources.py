@@ -114,3 +114,18 @@ def test_report_shape_from_suite(spark, small_dir):
     assert r["resumo"]["antes"]["total"] == 16 and r["resumo"]["depois"]["total"] == 16
     assert r["resumo"]["depois"]["fail"] <= r["resumo"]["antes"]["fail"]
     assert checks.where(F.col("etapa") == "depois").count() == 16
+
+
+def test_replacing_refuses_folders_written_by_others(spark, tmp_dir):
+    foreign = os.path.join(tmp_dir, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as f:
+        f.write("not ours")
+    df = spark.createDataFrame([(1,)], "a int")
+    with pytest.raises(FileExistsError):
+        csv.write_csv(df, foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    ours = os.path.join(tmp_dir, "ours")
+    csv.write_csv(df, ours)
+    csv.write_csv(df, ours)
+    assert csv.read_text_csv(spark, ours).count() == 1

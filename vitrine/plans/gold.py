@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import clean, star
 from vitrine.session import scratch_path
-from vitrine.sources.files import path_exists
+from vitrine.sources.files import path_exists, replace_parquet
 from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales
 
 STAR_TABLES = [
@@ -35,7 +35,7 @@ class Star:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    replace_parquet(df, path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -22,7 +22,7 @@ from vitrine.operators import marts, quality, star
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.ordering import surrogate_keys
 from vitrine.schemas import DECLARED_KINDS, WAREHOUSE_TABLES
-from vitrine.sources.files import list_dirs, path_exists
+from vitrine.sources.files import list_dirs, path_exists, replace_parquet
 
 LAYERS = [
     ("bronze", "stg_businesses"), ("bronze", "stg_transactions"), ("silver", "dim_category"),
@@ -66,7 +66,7 @@ class Warehouse:
         segs = self._segments(name, committed=False)
         nxt = int(segs[-1][1:7]) + 1 if segs else 1
         path = os.path.join(self.root, name, f"v{nxt:06d}-{kind}")
-        to_declared(df, WAREHOUSE_TABLES[name]).write.mode("overwrite").parquet(path)
+        replace_parquet(to_declared(df, WAREHOUSE_TABLES[name]), path)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Make ``df`` the whole table (declared column order and types)."""

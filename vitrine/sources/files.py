@@ -22,3 +22,31 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+# Marker file placed in every folder this library writes with replace semantics.
+OWNED_MARKER = "_WRITTEN_BY_VITRINE"
+
+
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Allow replacing ``path`` only when it is absent or was written by this library.
+
+    Replacing a folder deletes its old files; a folder without the marker
+    holds someone else's data and is never removed.
+    """
+    if path_exists(spark, path) and not path_exists(spark, path.rstrip("/") + "/" + OWNED_MARKER):
+        raise FileExistsError(f"refusing to replace {path}: it was not written by this library")
+
+
+def mark_folder(spark: SparkSession, path: str) -> None:
+    """Place the ownership marker in a folder just written."""
+    fs, p = _fs(spark, path.rstrip("/") + "/" + OWNED_MARKER)
+    fs.create(p, True).close()
+
+
+def replace_parquet(df, path: str) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing an earlier copy written by this library."""
+    spark = df.sparkSession
+    claim_folder(spark, path)
+    df.write.mode("overwrite").parquet(path)
+    mark_folder(spark, path)

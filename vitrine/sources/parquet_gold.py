@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.sources.files import path_exists
+from vitrine.sources.files import claim_folder, mark_folder, path_exists, replace_parquet
 
 GOLD_TABLES = ["fact_sales", "dim_business", "dim_category", "dim_time", "business_metrics"]
 FACT_PARTITIONS = ["ano_venda", "mes_venda"]
@@ -25,9 +25,11 @@ def write_gold(tables: dict, root: str) -> None:
         if name == "fact_sales":
             parts = df.withColumn("ano_venda", (F.col("date_key") / 10000).cast("int")).withColumn(
                 "mes_venda", ((F.col("date_key") / 100) % 100).cast("int"))
+            claim_folder(df.sparkSession, path)
             parts.write.mode("overwrite").partitionBy(*FACT_PARTITIONS).parquet(path)
+            mark_folder(df.sparkSession, path)
         else:
-            df.write.mode("overwrite").parquet(path)
+            replace_parquet(df, path)
 
 
 def read_gold(spark: SparkSession, root: str, names: list[str] | None = None) -> dict:

@@ -26,7 +26,7 @@ from vitrine.functions.dates import parse_trimmed_dates
 from vitrine.functions.numeric import coerce_numeric, null_out_of_range, parse_compact_money, strip_money_noise
 from vitrine.functions.text import naive_timestamp, normalize_label, strip_whitespace
 from vitrine.schemas import ORDER, SALES_RAW_FIELDS
-from vitrine.sources.files import list_dirs, path_exists
+from vitrine.sources.files import list_dirs, path_exists, replace_parquet
 from vitrine.sources.landing import with_missing_as_null
 
 PROGRESS = "progress"
@@ -84,7 +84,7 @@ def process_batch(spark: SparkSession, root: str, first: DataFrame, batch_id: in
         if seen_until is not None:
             emitted = first.where(F.col("first.data_ingestao") > naive_timestamp(seen_until))
     cleaned = clean_first_rows(emitted)
-    cleaned.write.mode("overwrite").parquet(os.path.join(root, SALES, f"batch={batch_id}"))
+    replace_parquet(cleaned, os.path.join(root, SALES, f"batch={batch_id}"))
     stored = spark.read.parquet(os.path.join(root, SALES, f"batch={batch_id}"))
     delta = stored.groupBy(F.to_date("data_venda").alias("dia")).agg(
         F.count(F.lit(1)).alias("qtd_vendas"), F.sum("valor").alias("receita"))
@@ -93,12 +93,12 @@ def process_batch(spark: SparkSession, root: str, first: DataFrame, batch_id: in
         [], DAILY_SCHEMA)
     merged = base.unionByName(delta).groupBy("dia").agg(
         F.sum("qtd_vendas").alias("qtd_vendas"), F.sum("receita").alias("receita"))
-    merged.write.mode("overwrite").parquet(os.path.join(root, DAILY, f"batch={batch_id}"))
+    replace_parquet(merged, os.path.join(root, DAILY, f"batch={batch_id}"))
     last = first.agg(F.max("last_load").alias("last_load"))
     if prev_progress:
         before = spark.read.schema(PROGRESS_SCHEMA).parquet(prev_progress)
         last = before.unionByName(last).agg(F.max("last_load").alias("last_load"))
-    last.write.mode("overwrite").parquet(os.path.join(root, PROGRESS, f"batch={batch_id}"))
+    replace_parquet(last, os.path.join(root, PROGRESS, f"batch={batch_id}"))
 
 
 def run_sales_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, checkpoint: str,
