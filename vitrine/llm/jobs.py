@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import chat, decontaminate, line_dedup, near_dedup, pii, quality, shards, toxicity
+from vitrine.llm import chat, decontaminate, html_text, line_dedup, near_dedup, pii, quality, shards, toxicity
 from vitrine.sources.landing import read_table
 
 #: Scores from here on count as toxic.
@@ -83,3 +83,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [pii.count_spans(F.col("base"), kind).alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.spans_text(F.col("base")), 256).alias("base_sha256"),
                         pii.spans_text(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
