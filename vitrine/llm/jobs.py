@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import chat, decontaminate, html_text, line_dedup, near_dedup, pii, quality, shards, toxicity
+from vitrine.llm import (
+    chat, decontaminate, html_text, line_dedup, near_dedup, pii, quality, segmentation, shards, toxicity,
+)
 from vitrine.sources.landing import read_table
 
 #: Scores from here on count as toxic.
@@ -89,3 +91,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.main_text(read_table(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document into subword pieces."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return segmentation.sample_segmentations(docs, segmentation.load_vocabulary())

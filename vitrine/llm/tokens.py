@@ -9,7 +9,7 @@ Equal byte ranges have equal hashes in every process and on every machine.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit of the input changes all bits of the result."""
+    x = np.atleast_1d(x)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
@@ -70,6 +71,7 @@ class Chunk:
     last: int
     data: np.ndarray
     offsets: np.ndarray
+    _sums: dict[bool, np.ndarray] = field(default_factory=dict)
 
     def words(self, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Byte starts and ends of all words, and for each text the bounds of its words in these arrays."""
@@ -96,8 +98,11 @@ class Chunk:
     def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
         """Hash of each byte range; with ``lower``, A-Z count as a-z."""
         n = len(self.data)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[self.data] * _power_table(_POWER, n), out=sums[1:])
+        if lower not in self._sums:
+            self._sums[lower] = np.zeros(n + 1, np.uint64)
+            np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[self.data] * _power_table(_POWER, n),
+                      out=self._sums[lower][1:])
+        sums = self._sums[lower]
         return mixed((sums[ends] - sums[starts]) * _power_table(_INVERSE, n + 1)[starts])
 
     def characters(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
