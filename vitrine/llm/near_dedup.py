@@ -8,9 +8,9 @@ chance collisions, estimates the similarity and drops weak candidates. What
 remains is confirmed on the full shingle sets.
 
 Groups of copies never turn into all their pairs. Equal sets count as one
-node. Within a band every node is first compared with one centre only; once
-components are known, only nodes of different components that still share a
-band are compared with each other.
+node. Within a band every node is first compared with one centre only; then
+nodes outside the centre's component are compared with other centres, and only
+those that are still apart and share a band are compared with each other.
 """
 
 from __future__ import annotations
@@ -25,29 +25,36 @@ from vitrine.llm.components import connected_components
 from vitrine.llm.staging import staged
 from vitrine.llm.tokens import chunks, constants, mixed, shingles
 
-#: Bits kept of each minimum.
-BITS = 2
 #: Rows per band and bands: two sets of similarity 0.8 share no band with probability 3e-6.
 BAND_ROWS, BANDS = 4, 24
+#: Minima, and bits kept of each: of all documents, and finer ones of those in bands with several groups.
+ROUGH, FINE = (BAND_ROWS * BANDS, 2), (2048, 1)
+#: Times that the bands which still hold several components get new centres.
+CENTRE_TURNS = 2
 #: Standard deviations by which the estimate may fall short of the true similarity.
-MARGIN = 5.0
+MARGIN = 4.0
 
 
-def _signature(values: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+def _functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of n hash functions."""
+    return (constants(n, 11) >> np.uint64(32)).astype(np.uint32) | np.uint32(1), constants(n, 12).astype(np.uint32)
+
+
+def _minima(values: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """Minima of every hash function over one set, in blocks of bounded size."""
     low = np.full(len(factors), 0xFFFFFFFF, np.uint32)
-    for k in range(0, len(values), 1 << 14):
-        block = (values[k: k + (1 << 14)] >> np.uint64(32)).astype(np.uint32)
+    for k in range(0, len(values), 1 << 12):
+        block = (values[k: k + (1 << 12)] >> np.uint64(32)).astype(np.uint32)
         np.minimum(low, (np.multiply.outer(factors, block) + shifts[:, None]).min(axis=1), out=low)
     return low
 
 
-def _packed(minima: np.ndarray) -> np.ndarray:
+def _packed(minima: np.ndarray, bits: int) -> np.ndarray:
     """The low bits of each row's minima, packed into longs."""
-    per_long = 64 // BITS
+    per_long = 64 // bits
     padded = np.zeros((len(minima), -(-minima.shape[1] // per_long) * per_long), np.uint64)
-    padded[:, : minima.shape[1]] = minima & np.uint32((1 << BITS) - 1)
-    shifted = padded.reshape(len(minima), -1, per_long) << (np.arange(per_long, dtype=np.uint64) * np.uint64(BITS))
+    padded[:, : minima.shape[1]] = minima & np.uint32((1 << bits) - 1)
+    shifted = padded.reshape(len(minima), -1, per_long) << (np.arange(per_long, dtype=np.uint64) * np.uint64(bits))
     return np.bitwise_or.reduce(shifted, axis=2)
 
 
@@ -70,8 +77,7 @@ def signatures(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: st
     n = BAND_ROWS * BANDS
 
     def compute(batches):
-        factors = (constants(n, 11) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        shifts = constants(n, 12).astype(np.uint32)
+        factors, shifts = _functions(n)
         mixers = constants(n, 13).reshape(BANDS, BAND_ROWS)
         for batch in batches:
             for chunk in chunks(batch.column(2)):
@@ -85,7 +91,7 @@ def signatures(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: st
                     counts[k] = len(own)
                     if len(own):
                         sets[k] = own.sum(), mixed(own).sum()
-                        minima[k] = _signature(own, factors, shifts)
+                        minima[k] = _minima(own, factors, shifts)
                 bands = mixed((minima.reshape(size, BANDS, BAND_ROWS) * mixers).sum(axis=2, dtype=np.uint64)
                               + np.arange(BANDS, dtype=np.uint64))
                 part = batch.slice(chunk.first, size)
@@ -93,31 +99,32 @@ def signatures(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: st
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(counts),
                      pa.array([raw[16 * k: 16 * k + 16] for k in range(size)], pa.binary()),
-                     _longs(bands), _longs(_packed(minima))], names=schema.names)
+                     _longs(bands), _longs(_packed(minima, ROUGH[1]))], names=schema.names)
 
     return rows.mapInArrow(compute, schema)
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
+def estimated_similarity(a: Column, b: Column, kind: tuple[int, int] = ROUGH) -> Column:
     """Similarity estimated from two packed signatures, corrected for chance collisions of the kept bits."""
-    n, low_bits = BAND_ROWS * BANDS, sum(1 << k for k in range(0, 64, BITS))
+    n, bits = kind
+    low_bits = sum(1 << k for k in range(0, 64, bits))
     low_bits -= (1 << 64) if low_bits >= 1 << 63 else 0
     unequal = F.lit(0)
-    for k in range(-(-n * BITS // 64)):
+    for k in range(-(-n * bits // 64)):
         x = a[k].bitwiseXOR(b[k])
         any_bit = x
-        for s in range(1, BITS):
+        for s in range(1, bits):
             any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(x, s))
         unequal = unequal + F.bit_count(any_bit.bitwiseAND(F.lit(low_bits)))
-    chance = 2.0 ** -BITS
+    chance = 2.0 ** -bits
     return (1 - unequal / n - chance) / (1 - chance)
 
 
-def _likely(threshold: float) -> float:
+def _likely(threshold: float, kind: tuple[int, int] = ROUGH) -> float:
     """Least estimate at which two sets may still reach the threshold."""
-    chance = 2.0 ** -BITS
+    chance = 2.0 ** -kind[1]
     match = threshold + (1 - threshold) * chance
-    return threshold - MARGIN * (match * (1 - match) / (BAND_ROWS * BANDS)) ** 0.5 / (1 - chance)
+    return threshold - MARGIN * (match * (1 - match) / kind[0]) ** 0.5 / (1 - chance)
 
 
 def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -136,6 +143,19 @@ def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(compute, "node long, members array<long>")
 
 
+def _fine_signatures(texts: DataFrame, words: int) -> DataFrame:
+    """(node, signature) with many more hash functions than the first one."""
+    def compute(batches):
+        functions = _functions(FINE[0])
+        for batch in batches:
+            for row in batch.to_pylist():
+                minima = _minima(np.array(row["members"], np.int64).view(np.uint64), *functions)
+                yield pa.RecordBatch.from_arrays([pa.array([row["node"]]), _longs(_packed(minima[None], FINE[1]))],
+                                                 names=["node", "signature"])
+
+    return _shingle_sets(texts, words).mapInArrow(compute, "node long, signature array<long>")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     pairs = staged(pairs.distinct(), "pairs")
@@ -181,17 +201,37 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     links = _confirmed(candidates, texts, words, percent)
     labels = connected_components(links)
 
-    placed = (shared.select("band", F.col("b").alias("node")).join(labels, "node", "left")
-              .select("band", "node", F.coalesce("label", "node").alias("label")))
-    open_bands = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    unsettled = staged(placed.join(open_bands.select("band"), "band").join(signature, "node"), "unsettled")
-    one, other = unsettled.alias("one"), unsettled.alias("other")
-    rest = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.label") < F.col("other.label"))
-                    & (estimated_similarity(F.col("one.signature"), F.col("other.signature")) >= _likely(percent / 100))
-                    ).select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
-    more = _confirmed(rest, texts, words, percent)
-    if not more.isEmpty():
-        labels = connected_components(links.unionByName(more))
+    members = staged(shared.select("band", F.col("b").alias("node")), "band-members")
+
+    def unsettled() -> DataFrame:
+        """(band, node, label): members of bands that still hold several components."""
+        placed = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        mixed_bands = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        return staged(placed.join(mixed_bands.select("band"), "band"), "unsettled")
+
+    def similar(one: str, other: str) -> Column:
+        return estimated_similarity(F.col(f"{one}.signature"), F.col(f"{other}.signature"), FINE) >= _likely(percent / 100, FINE)
+
+    fine = staged(_fine_signatures(texts.join(unsettled().select("node").distinct(), "node", "left_semi").select(
+        "node", "text"), words).join(nodes.select("node", "bands"), "node"), "fine-signatures")
+    for turn in range(CENTRE_TURNS + 1):
+        left = unsettled().join(fine, "node")
+        if turn < CENTRE_TURNS:
+            # Another centre in each band: a node outside the component meets up to BANDS of its members.
+            centre = left.groupBy("band").agg(F.min_by(F.struct("node", "label", "signature"), F.xxhash64(
+                "node", "band", F.lit(turn))).alias("c")).select("band", "c.*")
+            pairs = left.alias("one").join(centre.alias("other"), (F.col("one.band") == F.col("other.band"))
+                                           & (F.col("one.label") != F.col("other.label")) & similar("one", "other"))
+        else:
+            # What no centre could settle is compared within its bands, each pair in the first band it shares.
+            pairs = left.alias("one").join(left.alias("other"), (
+                F.col("one.band") == F.col("other.band")) & (F.col("one.label") < F.col("other.label")) & similar("one", "other")
+                & (F.get(F.array_intersect("one.bands", "other.bands"), F.lit(0)) == F.col("one.band")))
+        more = _confirmed(pairs.select(F.least("one.node", "other.node").alias("a"),
+                                       F.greatest("one.node", "other.node").alias("b")), texts, words, percent)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = connected_components(links)
 
     grouped = nodes.select("set_id", "node", "least_id").join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))

@@ -9,8 +9,8 @@ the largest perturbed value within it, and opens the best set next, which yields
 the next segmentation and smaller sets. The best value left over gives each
 sample's inclusion probability.
 
-Pieces never reach over the start of a word, so lattices are built once per
-distinct word of a batch, and all words of a batch are cut at once in numpy.
+No piece reaches over the start of a word and many other places, so lattices
+are built once per distinct word of a batch, and all words are cut at once.
 Random numbers come from a hash of the row's key and the place in its text.
 """
 
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from vitrine.llm.tokens import Chunk, chunks, constants, mixed
 
 #: Bytes of text that share one set of lattices, and words that are searched at once.
-LATTICE_BYTES, SEARCH_WORDS = 6 << 20, 150_000
+LATTICE_BYTES, SEARCH_WORDS = 2 << 20, 100_000
 
 _SPACE = "▁"
 _ORDER = constants(4, 40)
@@ -47,7 +47,9 @@ class Vocabulary:
         known = [k for k, p in enumerate(self.pieces) if p and not self.first_byte <= k < self.first_byte + 256]
         table = pa.array([self.pieces[k] for k in known], pa.binary()).cast(pa.string())
         self.lengths = np.unique([len(self.pieces[k]) for k in known])
-        self.splits_lines = not any(b"\n" in self.pieces[k] for k in known)
+        inner = np.concatenate([np.frombuffer(self.pieces[k] + b"\0", np.uint8) for k in known]).astype(np.int64)
+        self.joined = np.zeros(1 << 16, bool)
+        self.joined[inner[:-1] * 256 + inner[1:]] = True
         found = np.concatenate([c.hashes(c.offsets[:-1], c.offsets[1:]) for c in chunks(table)])
         order = np.argsort(found)
         self.hashes, self.ids = found[order], np.array(known)[order]
@@ -148,7 +150,7 @@ def _lattice(words: Chunk, vocabulary: Vocabulary) -> Lattice:
     shift = word_of[start]
     depth = end - offsets[shift]
     start, end = start + shift, end + shift
-    order = np.argsort(depth * (len(data) + len(offsets)) + end)
+    order = np.argsort(depth * (len(data) + len(offsets)) + end, kind="stable")
     start, end, piece, depth = start[order], end[order], piece[order], depth[order]
     weight = vocabulary.weights[piece]
     mass = np.zeros(len(data) + len(offsets))
@@ -181,7 +183,7 @@ def _lattice(words: Chunk, vocabulary: Vocabulary) -> Lattice:
 
 def _uniform(*parts: np.ndarray) -> np.ndarray:
     """Numbers in (0, 1) that depend only on the given 64-bit values."""
-    total = sum(np.asarray(part).astype(np.uint64) * factor for part, factor in zip(parts, _ORDER, strict=False))
+    total = sum(np.atleast_1d(part).astype(np.uint64) * factor for part, factor in zip(parts, _ORDER, strict=False))
     total = mixed(total)
     return ((total >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0 ** -52
 
@@ -264,7 +266,7 @@ class _Search:
     def _drawn(self, word: np.ndarray, node: np.ndarray, step: np.ndarray) -> tuple:
         text = self.text_of[word]
         local = word - self.bounds[text]
-        seed = mixed(self.seeds[text] + local.astype(np.uint64) * _ORDER[2] + np.uint64(len(self.paths)) * _ORDER[3])
+        seed = mixed(self.seeds[text] + local.astype(np.uint64) * _ORDER[2] + _ORDER[3:] * np.uint64(len(self.paths)))
         return _walk(self.lattice, word, node, self.roots[word], step, seed)
 
     def leaders(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -306,7 +308,7 @@ class _Search:
                 share = np.exp(self.lattice.chance[edges])
                 used[i] = share[np.isin(edges, taken)].sum()
                 share[np.isin(edges, taken)] = 0
-                u = _uniform(self.seeds[texts[i]], np.uint64(2000 + len(self.paths)))
+                u = _uniform(self.seeds[texts[i]], np.uint64(2000 + len(self.paths)))[0]
                 node[i] = edges[min(np.searchsorted(np.cumsum(share), u * share.sum()), np.flatnonzero(share)[-1])]
             p.best[at] = -np.inf
         turned = (turn[:, 0], turn[:, 1], node)
@@ -350,14 +352,11 @@ class _Search:
         return taken
 
 
-def _units(chunk: Chunk, split_lines: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches that no piece reaches over: spaces with the word after them, and line feeds."""
+def _units(chunk: Chunk, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches that no piece reaches over: they end where no piece holds the two bytes that meet there."""
     data = chunk.data
     cut = np.zeros(len(data), bool)
-    cut[1:] = (data[1:] == 32) & (data[:-1] != 32)
-    if split_lines:
-        cut |= data == 10
-        cut[1:] |= data[:-1] == 10
+    cut[1:] = ~vocabulary.joined[data[:-1].astype(np.int64) * 256 + data[1:]] & ((data[1:] & 0xC0) != 0x80)
     cut[chunk.offsets[chunk.offsets < len(data)]] = True
     starts = np.flatnonzero(cut)
     return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, chunk.offsets)
@@ -365,7 +364,7 @@ def _units(chunk: Chunk, split_lines: bool) -> tuple[np.ndarray, np.ndarray, np.
 
 def _segmented(chunk: Chunk, seeds: np.ndarray, vocabulary: Vocabulary, k: int) -> Iterator[list[tuple]]:
     """Lists of (text, sample, piece ids, log-probability, inclusion): every sample of a chunk, part by part."""
-    starts, ends, bounds = _units(chunk, vocabulary.splits_lines)
+    starts, ends, bounds = _units(chunk, vocabulary)
     if len(starts):
         _, firsts, kinds = np.unique(chunk.hashes(starts, ends), return_index=True, return_inverse=True)
         sizes = (ends - starts)[firsts]

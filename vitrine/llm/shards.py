@@ -47,7 +47,9 @@ def assign_shards(rows: DataFrame, n_shards: int, source_col: str = "source", se
     sliced = mixed.join(sizes, F.col("_source").eqNullSafe(F.col("_of"))).withColumn(
         "_slice", F.floor(F.col("_shuffled") / (1 << 52) * F.ceil(F.col("_size") / SLICE_ROWS)))
     ranked = _ranked(sliced, ["_source"], "_slice", ["_shuffled"], "_place")
-    spread = ranked.withColumn("_fraction", (F.col("_place") + 0.5) / F.col("_size")).withColumn(
+    # Sources of equal size would meet at the same fractions; each starts at a point of its own.
+    begin = (F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(997)) + 0.5) / 997
+    spread = ranked.withColumn("_fraction", (F.col("_place") + begin) / F.col("_size")).withColumn(
         "_slice", F.floor(F.col("_fraction") * -(-total // SLICE_ROWS)))
     placed = _ranked(spread, [], "_slice", ["_fraction", "_shuffled"], "_position")
     shard = F.expr(f"(_position * {n_shards}L) div {max(total, 1)}L")
