@@ -290,6 +290,7 @@ class _Search:
         texts = np.flatnonzero(path >= 0)
         kept, turn, used = [], np.zeros((len(texts), 2), np.int64), np.zeros(len(texts))
         node = np.zeros(len(texts), np.int64)
+        chosen = _uniform(self.seeds[texts], np.uint64(2000 + len(self.paths)))
         for k, p in enumerate(self.paths):
             mine = np.flatnonzero(path[texts] == k)
             if not len(mine):
@@ -301,15 +302,15 @@ class _Search:
             kept.append((p.word[copied], p.step[copied], p.edge[copied]))
             turn[mine, 0], turn[mine, 1] = p.word[at], p.step[at]
             for i, a in zip(mine, at, strict=True):
-                taken = self._taken(int(texts[i]), int(p.word[a]), int(p.step[a]), k, int(a))
                 end = self.lattice.begin[p.edge[a - 1]] if p.step[a] else self.ends[p.word[a]]
                 group = self.lattice.group[end]
-                edges = np.arange(self.lattice.first[group], self.lattice.first[group + 1])
-                share = np.exp(self.lattice.chance[edges])
-                used[i] = share[np.isin(edges, taken)].sum()
-                share[np.isin(edges, taken)] = 0
-                u = _uniform(self.seeds[texts[i]], np.uint64(2000 + len(self.paths)))[0]
-                node[i] = edges[min(np.searchsorted(np.cumsum(share), u * share.sum()), np.flatnonzero(share)[-1])]
+                first = self.lattice.first[group]
+                share = np.exp(self.lattice.chance[first: self.lattice.first[group + 1]])
+                for edge in self._taken(int(texts[i]), int(a), k):
+                    used[i] += share[edge - first]
+                    share[edge - first] = 0
+                sums = share.cumsum()
+                node[i] = first + sums.searchsorted(chosen[i] * sums[-1])
             p.best[at] = -np.inf
         turned = (turn[:, 0], turn[:, 1], node)
         later = np.concatenate([np.arange(w + 1, self.bounds[t + 1]) for t, w in zip(texts, turn[:, 0], strict=True)]
@@ -336,19 +337,19 @@ class _Search:
             for t, a, b, c, i in zip(texts, p.bounds[:-1], p.bounds[1:], chance, inclusion, strict=True):
                 yield t, sample, ids[a:b], c, i
 
-    def _taken(self, text: int, word: int, step: int, path: int, at: int) -> list[int]:
+    def _taken(self, text: int, at: int, path: int) -> set[int]:
         """Edges that earlier segmentations with the same first cuts took at a step."""
         mine = self.paths[path]
         first = mine.bounds[np.searchsorted(self.results[path][0], text)]
         head = mine.edge[first:at]
-        taken = []
+        taken = set()
         for k, p in enumerate(self.paths):
             row = np.searchsorted(self.results[k][0], text)
             if row < len(self.results[k][0]) and self.results[k][0][row] == text:
                 a = p.bounds[row]
                 b = a + at - first
                 if b < p.bounds[row + 1] and np.array_equal(p.edge[a:b], head):
-                    taken.append(int(p.edge[b]))
+                    taken.add(int(p.edge[b]))
         return taken
 
 
