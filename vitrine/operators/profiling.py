@@ -105,10 +105,10 @@ _KINDS: dict = {}
 def kinds_of(df: DataFrame) -> dict[str, str]:
     """Column kinds as a dict (one small row per column reaches the driver).
 
-    Kinds are remembered per session for plans with the same meaning, so the
-    profile sections of one table measure its columns once.
+    Kinds are remembered per session for plans with the same meaning over the
+    same files, so the profile sections of one table measure its columns once.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())))
     if key not in _KINDS:
         found = {r["coluna"]: r["tipo"] for r in column_kinds(df).collect()}
         _KINDS[key] = {c: found[c] for c in df.columns}

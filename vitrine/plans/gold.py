@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import clean, star
 from vitrine.session import scratch_path
-from vitrine.sources.files import path_exists, replace_parquet
-from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales
+from vitrine.sources.files import folder_state, latest_version, write_version
+from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales, table_path
 
 STAR_TABLES = [
     "clean_businesses", "clean_transactions", "dim_category", "dim_time",
@@ -35,8 +35,7 @@ class Star:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    replace_parquet(df, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_version(df, path))
 
 
 def build_star(spark: SparkSession, bronze_biz: DataFrame, bronze_txn: DataFrame, root: str,
@@ -68,11 +67,13 @@ def star_for(spark: SparkSession, data_dir: str, source: str = "csv") -> Star:
     """The star built from the landing tables in ``data_dir``, built once per session.
 
     Later calls in the same session read the written tables instead of
-    cleaning the raw tables again, as a gold layer is meant to be used.
+    cleaning the raw tables again, as a gold layer is meant to be used. New or
+    changed landing files lead to a new star.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), source)
+    tables = ["api_pages"] if source == "api" else ["biz_raw", "txn_raw"]
+    key = (spark.sparkContext.applicationId, source, *[folder_state(spark, table_path(data_dir, t)) for t in tables])
     cached = _STARS.get(key)
-    if cached is None or not path_exists(spark, os.path.join(cached.root, "business_metrics", "_SUCCESS")):
+    if cached is None or not latest_version(spark, os.path.join(cached.root, "business_metrics")):
         if source == "api":
             from vitrine.sources.api import read_api_bronze
             biz, txn = read_api_bronze(spark, data_dir)

@@ -22,7 +22,7 @@ from vitrine.operators import marts, quality, star
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.ordering import surrogate_keys
 from vitrine.schemas import DECLARED_KINDS, WAREHOUSE_TABLES
-from vitrine.sources.files import list_dirs, path_exists, replace_parquet
+from vitrine.sources.files import list_dirs, path_exists
 
 LAYERS = [
     ("bronze", "stg_businesses"), ("bronze", "stg_transactions"), ("silver", "dim_category"),
@@ -66,7 +66,7 @@ class Warehouse:
         segs = self._segments(name, committed=False)
         nxt = int(segs[-1][1:7]) + 1 if segs else 1
         path = os.path.join(self.root, name, f"v{nxt:06d}-{kind}")
-        replace_parquet(to_declared(df, WAREHOUSE_TABLES[name]), path)
+        to_declared(df, WAREHOUSE_TABLES[name]).write.parquet(path)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Make ``df`` the whole table (declared column order and types)."""
@@ -127,13 +127,13 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
     for f in df.schema.fields:
         c, kind = F.col(f.name), kinds.get(f.name, "text")
         if kind == "integer":
-            if isinstance(f.dataType, T.BooleanType):
+            if isinstance(f.dataType, (T.BooleanType, T.IntegralType)):
                 v = c.cast("long")
             else:
                 d = c.try_cast("double")
                 v = F.when((d == F.floor(d)) & (F.abs(d) < 9.2e18), d.cast("long"))
         elif kind == "real":
-            v = c.cast("double")
+            v = c.try_cast("double")
         elif isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
             v = F.date_format(c, "yyyy-MM-dd")
         else:

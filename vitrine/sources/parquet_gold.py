@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.sources.files import claim_folder, mark_folder, path_exists, replace_parquet
+from vitrine.sources.files import claim_folder, path_exists
 
 GOLD_TABLES = ["fact_sales", "dim_business", "dim_category", "dim_time", "business_metrics"]
 FACT_PARTITIONS = ["ano_venda", "mes_venda"]
@@ -27,9 +27,9 @@ def write_gold(tables: dict, root: str) -> None:
                 "mes_venda", ((F.col("date_key") / 100) % 100).cast("int"))
             claim_folder(df.sparkSession, path)
             parts.write.mode("overwrite").partitionBy(*FACT_PARTITIONS).parquet(path)
-            mark_folder(df.sparkSession, path)
         else:
-            replace_parquet(df, path)
+            claim_folder(df.sparkSession, path)
+            df.write.mode("overwrite").parquet(path)
 
 
 def read_gold(spark: SparkSession, root: str, names: list[str] | None = None) -> dict:

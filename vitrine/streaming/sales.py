@@ -1,17 +1,15 @@
 """Streaming ingestion of sales in load order.
 
-The stream of raw sale rows is deduplicated by a native stateful
-aggregation: per transaction_id the state keeps the row with the smallest
-load order (``min_by``) and the latest load stamp seen. In update mode an
-id is emitted in every micro-batch that brings rows for it, so each
-micro-batch keeps only ids whose first row arrived in that batch (first-row
-load stamp later than every load of earlier batches). Those rows are
-cleaned and appended to the clean-sales table; the per-day counts and
-revenue are merged into a new version of the daily table.
-
-Each micro-batch writes only folders named after its batch id, computed
-from the previous batch's outputs, so a replay after a restart rewrites the
-same folders with the same content: nothing is lost or counted twice.
+Each micro-batch keeps the first row, by load order, of every transaction id it
+brings and compares it with what earlier batches stored for that id. An id
+that is new, or whose new row comes before the stored one, is stored with its
+cleaned sale or as invalid; other rows are re-sends and go. So files may cut a
+load anywhere and arrive in any order. The per-day counts and revenue take in
+each batch's new sales and take back the sales they replace.
+
+A micro-batch writes versions of folders named after its batch id, computed
+from earlier batches only. A batch that was stopped is computed again into a
+new version, and only complete versions are read: no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -24,32 +22,26 @@ from pyspark.sql import types as T
 
 from vitrine.functions.dates import parse_trimmed_dates
 from vitrine.functions.numeric import coerce_numeric, null_out_of_range, parse_compact_money, strip_money_noise
-from vitrine.functions.text import naive_timestamp, normalize_label, strip_whitespace
+from vitrine.functions.text import normalize_label, strip_whitespace
 from vitrine.schemas import ORDER, SALES_RAW_FIELDS
-from vitrine.sources.files import list_dirs, path_exists, replace_parquet
+from vitrine.sources.files import latest_version, list_dirs, write_version
 from vitrine.sources.landing import with_missing_as_null
 
-PROGRESS = "progress"
 SALES = "clean_sales"
 DAILY = "daily_kpis"
 DAILY_SCHEMA = "dia date, qtd_vendas bigint, receita double"
-PROGRESS_SCHEMA = T.StructType([T.StructField("last_load", T.TimestampNTZType())])
 
 
-def first_rows(stream: DataFrame) -> DataFrame:
-    """Per transaction_id, the first row by load order and the latest load stamp seen."""
-    rows = with_missing_as_null(stream, SALES_RAW_FIELDS).where(F.col("transaction_id").isNotNull())
+def first_rows(rows: DataFrame) -> DataFrame:
+    """Per transaction_id, the first row by load order."""
+    known = with_missing_as_null(rows, SALES_RAW_FIELDS).where(F.col("transaction_id").isNotNull())
     payload = F.struct(*[F.col(c) for c in SALES_RAW_FIELDS], F.col("data_ingestao"), F.col(ORDER))
-    return rows.groupBy("transaction_id").agg(
-        F.min_by(payload, F.col(ORDER)).alias("first"),
-        F.max("data_ingestao").alias("last_load"),
-    )
+    return known.groupBy("transaction_id").agg(F.min_by(payload, F.col(ORDER)).alias("first")).select("first.*")
 
 
-def clean_first_rows(first: DataFrame) -> DataFrame:
-    """Clean decided first rows as the batch cleaning does, dropping invalid sales."""
-    r = first.select("first.*")
-    staged = r.select(
+def clean_first_rows(rows: DataFrame) -> DataFrame:
+    """Clean first rows as the batch cleaning does; ``valida`` says whether the sale counts."""
+    staged = rows.select(
         "transaction_id", "business_id",
         strip_whitespace("data_venda").alias("_d"), strip_money_noise("valor").alias("_v"),
         "quantidade", "forma_pagamento", "canal", coerce_numeric("avaliacao").alias("_a"),
@@ -62,43 +54,43 @@ def clean_first_rows(first: DataFrame) -> DataFrame:
         normalize_label("forma_pagamento").alias("forma_pagamento"), normalize_label("canal").alias("canal"),
         null_out_of_range("_a", 1.0, 5.0).alias("avaliacao"), "data_ingestao", ORDER,
     )
-    return parsed.where(F.col("data_venda").isNotNull() & (F.col("valor") > 0))
-
-
-def _batch_dirs(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(int(n.split("=")[1]) for n in list_dirs(spark, folder)
-                  if n.startswith("batch=") and path_exists(spark, os.path.join(folder, n, "_SUCCESS")))
-
-
-def _latest_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
-    earlier = [b for b in _batch_dirs(spark, folder) if b < batch_id]
-    return os.path.join(folder, f"batch={earlier[-1]}") if earlier else None
-
-
-def process_batch(spark: SparkSession, root: str, first: DataFrame, batch_id: int) -> None:
-    """Handle one micro-batch of emitted first rows (idempotent for a given batch id)."""
-    prev_progress = _latest_before(spark, os.path.join(root, PROGRESS), batch_id)
-    emitted = first
-    if prev_progress:
-        seen_until = spark.read.schema(PROGRESS_SCHEMA).parquet(prev_progress).first()[0]
-        if seen_until is not None:
-            emitted = first.where(F.col("first.data_ingestao") > naive_timestamp(seen_until))
-    cleaned = clean_first_rows(emitted)
-    replace_parquet(cleaned, os.path.join(root, SALES, f"batch={batch_id}"))
-    stored = spark.read.parquet(os.path.join(root, SALES, f"batch={batch_id}"))
-    delta = stored.groupBy(F.to_date("data_venda").alias("dia")).agg(
-        F.count(F.lit(1)).alias("qtd_vendas"), F.sum("valor").alias("receita"))
-    prev_daily = _latest_before(spark, os.path.join(root, DAILY), batch_id)
-    base = spark.read.schema(DAILY_SCHEMA).parquet(prev_daily) if prev_daily else spark.createDataFrame(
-        [], DAILY_SCHEMA)
-    merged = base.unionByName(delta).groupBy("dia").agg(
-        F.sum("qtd_vendas").alias("qtd_vendas"), F.sum("receita").alias("receita"))
-    replace_parquet(merged, os.path.join(root, DAILY, f"batch={batch_id}"))
-    last = first.agg(F.max("last_load").alias("last_load"))
-    if prev_progress:
-        before = spark.read.schema(PROGRESS_SCHEMA).parquet(prev_progress)
-        last = before.unionByName(last).agg(F.max("last_load").alias("last_load"))
-    replace_parquet(last, os.path.join(root, PROGRESS, f"batch={batch_id}"))
+    return parsed.withColumn("valida", F.coalesce(F.col("data_venda").isNotNull() & (F.col("valor") > 0), F.lit(False)))
+
+
+def _versions(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """Complete versions of the batches stored in a folder, oldest batch first."""
+    batches = sorted(int(n.split("=")[1]) for n in list_dirs(spark, folder) if n.startswith("batch="))
+    found = [latest_version(spark, os.path.join(folder, f"batch={b}")) for b in batches if before is None or b < before]
+    return [v for v in found if v]
+
+
+def _current(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The stored row of each transaction id: the one that comes first in load order."""
+    rows = spark.read.parquet(*paths)
+    return rows.groupBy("transaction_id").agg(F.min_by(F.struct(*rows.columns), F.col(ORDER)).alias("r")).select("r.*")
+
+
+def process_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int) -> None:
+    """Handle one micro-batch of raw sales (idempotent for a given batch id)."""
+    cleaned = clean_first_rows(first_rows(rows))
+    earlier = _versions(spark, os.path.join(root, SALES), batch_id)
+    if earlier:
+        stored = _current(spark, earlier).select("transaction_id", F.col(ORDER).alias("_order"), F.when(
+            F.col("valida"), F.struct(F.to_date("data_venda").alias("dia"), "valor")).alias("substitui"))
+        cleaned = (cleaned.join(stored, "transaction_id", "left")
+                   .where(F.col("_order").isNull() | (F.col(ORDER) < F.col("_order"))).drop("_order"))
+    else:
+        cleaned = cleaned.withColumn("substitui", F.lit(None).cast("struct<dia:date,valor:double>"))
+    written = spark.read.schema(cleaned.schema).parquet(
+        write_version(cleaned, os.path.join(root, SALES, f"batch={batch_id}")))
+    change = lambda dia, sign, valor: (F.col(dia).alias("dia"), F.lit(sign).cast("long").alias("qtd_vendas"), (sign * F.col(valor)).alias("receita"))
+    changes = (written.where("valida").withColumn("dia", F.to_date("data_venda")).select(*change("dia", 1, "valor"))
+               .unionByName(written.where("substitui is not null").select(*change("substitui.dia", -1, "substitui.valor"))))
+    before = _versions(spark, os.path.join(root, DAILY), batch_id)
+    if before:
+        changes = changes.unionByName(spark.read.schema(DAILY_SCHEMA).parquet(before[-1]))
+    merged = changes.groupBy("dia").agg(F.sum("qtd_vendas").alias("qtd_vendas"), F.sum("receita").alias("receita"))
+    write_version(merged.where("qtd_vendas > 0"), os.path.join(root, DAILY, f"batch={batch_id}"))
 
 
 def run_sales_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, checkpoint: str,
@@ -110,29 +102,19 @@ def run_sales_stream(spark: SparkSession, source: str, schema: T.StructType, roo
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            process_batch(spark, root, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    (first_rows(stream).writeStream.outputMode("update").foreachBatch(handle)
+    (stream.writeStream.foreachBatch(lambda batch, batch_id: process_batch(spark, root, batch, batch_id))
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
 def clean_sales_table(spark: SparkSession, root: str) -> DataFrame:
-    """Final content of the clean-sales table (every committed micro-batch)."""
-    batches = _batch_dirs(spark, os.path.join(root, SALES))
-    if not batches:
+    """The clean-sales table after every complete micro-batch: each kept sale once."""
+    stored = _versions(spark, os.path.join(root, SALES))
+    if not stored:
         return spark.createDataFrame([], "transaction_id string")
-    paths = [os.path.join(root, SALES, f"batch={b}") for b in batches]
-    return spark.read.parquet(*paths)
+    return _current(spark, stored).where("valida").drop("valida", "substitui")
 
 
 def daily_kpis_table(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of the per-day counts and revenue."""
-    batches = _batch_dirs(spark, os.path.join(root, DAILY))
-    if not batches:
-        return spark.createDataFrame([], DAILY_SCHEMA)
-    return spark.read.schema(DAILY_SCHEMA).parquet(os.path.join(root, DAILY, f"batch={batches[-1]}"))
+    stored = _versions(spark, os.path.join(root, DAILY))
+    return spark.read.schema(DAILY_SCHEMA).parquet(stored[-1]) if stored else spark.createDataFrame([], DAILY_SCHEMA)
