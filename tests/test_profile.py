@@ -65,9 +65,15 @@ def test_time_series_rolls_up_past_ninety_points(spark):
 def test_profile_sections_match_plain_python(spark, small_dir):
     import statistics
 
-    from bruteforce import pnum
     from vitrine.sources.landing import read_bronze_sales
 
+    def pnum(text):
+        """A number in plain notation; words that Python reads as numbers don't count."""
+        try:
+            return float(text) if not set(text.strip()) - set("0123456789+-.eE") else None
+        except ValueError:
+            return None
+
     df = read_bronze_sales(spark, small_dir)
     kinds = p.kinds_of(df)
     rows = [r.asDict() for r in df.collect()]

@@ -5,9 +5,15 @@ import pytest
 
 from vitrine.operators import analyses, marts, star
 from vitrine.plans.gold import build_star
-from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales, read_table
+from vitrine.plans.cleaning_jobs import CLEAN_BUSINESSES_SQL, CLEAN_TRANSACTIONS_SQL
+from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales
 
-from bruteforce import clean_businesses, clean_sales
+from reference_compare import duck
+
+
+def _reference(con, sql, key):
+    found = con.sql(sql)
+    return {r[key]: r for r in (dict(zip(found.columns, values, strict=True)) for values in found.fetchall())}
 
 
 @pytest.fixture(scope="module")
@@ -15,13 +21,14 @@ def built(spark, small_dir, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("star"))
     s = build_star(spark, read_bronze_businesses(spark, small_dir), read_bronze_sales(spark, small_dir), root,
                    "20250101_000000")
-    biz = clean_businesses([r.asDict() for r in read_table(spark, small_dir, "biz_raw").collect()])
-    sales = clean_sales([r.asDict() for r in read_table(spark, small_dir, "txn_raw").collect()])
+    con = duck(small_dir)
+    biz = _reference(con, CLEAN_BUSINESSES_SQL, "business_id")
+    sales = _reference(con, CLEAN_TRANSACTIONS_SQL, "transaction_id")
     kept = {t: s_ for t, s_ in sales.items() if s_["business_id"] in biz}
     return s, biz, sales, kept
 
 
-def test_cleaning_matches_plain_python(built):
+def test_cleaning_matches_reference_sql(built):
     s, biz, sales, kept = built
     got_biz = {r["business_id"]: r for r in s["clean_businesses"].collect()}
     assert set(got_biz) == set(biz)
@@ -63,7 +70,7 @@ def test_calendar_names(built):
     assert names.get(0, "Segunda") == "Segunda" and names.get(5, "Sábado") == "Sábado"
 
 
-def test_marts_reconcile_with_plain_python(built):
+def test_marts_reconcile_with_the_kept_sales(built):
     s, biz, _, kept = built
     fact, cal, dim, cat = s["fact_sales"], s["dim_time"], s["dim_business"], s["dim_category"]
     k = marts.mart_kpis(fact).first()

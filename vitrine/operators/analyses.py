@@ -47,7 +47,7 @@ def top_businesses(fact: DataFrame, businesses: DataFrame, n: int = 10) -> DataF
     order = [F.col("receita_total").desc(), F.col("business_key").asc()]
     top = per_biz.orderBy(*order).limit(n)
     # The top side holds at most ``n`` rows, so it is the side that is broadcast.
-    named = businesses.select("business_key", "nome").join(F.broadcast(top), "business_key", "right")
+    named = businesses.select("business_key", "nome").join(F.broadcast(top), "business_key")
     ranked = named.withColumn("posicao", F.row_number().over(Window.orderBy(*order)))
     return ranked.select(F.col("posicao").cast("int"), "business_key", "nome", "receita_total", "qtd_vendas")
 

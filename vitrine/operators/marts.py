@@ -19,9 +19,10 @@ def _money(c) -> F.Column:
 
 
 def date_text(date_key_col) -> F.Column:
-    """'yyyy-MM-dd' of an integer yyyyMMdd key."""
+    """'yyyy-MM-dd' of an integer yyyyMMdd key; null for none."""
     k = F.col(date_key_col) if isinstance(date_key_col, str) else date_key_col
-    return F.format_string("%04d-%02d-%02d", (k / 10000).cast("int"), ((k / 100) % 100).cast("int"), k % 100)
+    text = F.format_string("%04d-%02d-%02d", (k / 10000).cast("int"), ((k / 100) % 100).cast("int"), k % 100)
+    return F.when(k.isNotNull(), text)
 
 
 def _per_day(fact: DataFrame) -> DataFrame:

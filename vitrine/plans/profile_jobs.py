@@ -9,7 +9,8 @@ from vitrine.sources.landing import read_bronze_sales
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_bronze_sales(spark, data_dir)
+    """The delivered fields; the load stamp is not part of them."""
+    return read_bronze_sales(spark, data_dir).drop("data_ingestao")
 
 
 def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
