@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from vitrine.llm.tokens import Chunk, chunks, constants, mixed
 
 #: Bytes of text that share one set of lattices, and words that are searched at once.
-LATTICE_BYTES, SEARCH_WORDS = 2 << 20, 100_000
+LATTICE_BYTES, SEARCH_WORDS = 3 << 19, 60_000
 
 _SPACE = "▁"
 _ORDER = constants(4, 40)
@@ -149,9 +149,12 @@ def _lattice(words: Chunk, vocabulary: Vocabulary) -> Lattice:
     end = np.concatenate([*sums_to, alone + 1])
     shift = word_of[start]
     depth = end - offsets[shift]
-    start, end = start + shift, end + shift
-    order = np.argsort(depth * (len(data) + len(offsets)) + end, kind="stable")
+    start, end, depth = (x.astype(np.int32) for x in (start + shift, end + shift, depth))
+    piece = piece.astype(np.int32)
+    del sums_from, sums_to, ids, shift, letter, single
+    order = np.argsort(depth.astype(np.int64) * (len(data) + len(offsets)) + end, kind="stable")
     start, end, piece, depth = start[order], end[order], piece[order], depth[order]
+    del order
     weight = vocabulary.weights[piece]
     mass = np.zeros(len(data) + len(offsets))
     joint = np.empty(len(start))
@@ -167,6 +170,7 @@ def _lattice(words: Chunk, vocabulary: Vocabulary) -> Lattice:
         total = np.add.reduceat(np.exp(joint[a:b] - np.repeat(top, sizes[g:h])), groups[g:h] - a)
         mass[end[groups[g:h]]] = top + np.log(total)
     chance = joint - mass[end]
+    del joint, weight
     share = np.exp(chance)
     sums = np.cumsum(share)
     steps = np.minimum(sums - np.repeat(sums[groups] - share[groups], sizes), 1.0)
