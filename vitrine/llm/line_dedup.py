@@ -15,6 +15,8 @@ from vitrine.llm.staging import staged
 #: log2 of the sketch's buckets, and the largest relative error to allow for (three standard errors).
 SKETCH_BITS = 9
 ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: Parts into which the rows of one text, or the places of one line, are split for joins.
+SPLITS = 16
 
 
 def _lines(text: Column) -> Column:
@@ -25,6 +27,15 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _split_join(rows: DataFrame, small: DataFrame, key: str, part: Column, how: str = "inner") -> DataFrame:
+    """Join where one key may hold much of ``rows``: each part of it meets its own copy of ``small``.
+
+    The join is always a shuffled one, as ``small`` grows with the data.
+    """
+    copies = small.withColumn("_part", F.explode(F.array(*[F.lit(k).cast("long") for k in range(SPLITS)])))
+    return rows.withColumn("_part", F.pmod(part, F.lit(SPLITS))).join(copies.hint("merge"), [key, "_part"], how).drop("_part")
+
+
 def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text",
                       min_sites: int = 10) -> DataFrame:
     """(line): hashes of the lines that occur on at least ``min_sites`` distinct sites.
@@ -58,9 +69,11 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     found = staged(boilerplate_lines(docs, site_col, text_col, min_sites), "boilerplate")
     text = F.col(text_col)
     places = docs.select(F.xxhash64(text).alias("_text_key"), F.explode(_lines(text)).alias("_line"))
-    marked = (places.select("_text_key", _key(F.col("_line")).alias("line")).join(found, "line").distinct()
+    places = places.select("_text_key", _key(F.col("_line")).alias("line"))
+    marked = (_split_join(places, found, "line", F.col("_text_key")).distinct()
               .groupBy("_text_key").agg(F.collect_list("line").alias("_found")))
-    joined = docs.withColumn("_text_key", F.xxhash64(text)).join(staged(marked, "marked"), "_text_key", "left")
+    joined = _split_join(docs.withColumn("_text_key", F.xxhash64(text)), staged(marked, "marked"), "_text_key",
+                         F.monotonically_increasing_id(), "left")
     kept = F.filter(_lines(text), lambda line: ~F.array_contains(F.col("_found"), _key(line)))
     joined = joined.withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
     cut = F.col("_kept").isNotNull() & (
