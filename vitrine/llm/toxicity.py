@@ -128,7 +128,9 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc
     texts = docs.where(usable).select(id_col, F.lower(text_col).alias("text"))
     toxic = known.where((F.col("toxic") == 1) & (drawn < 1e6 * max_positive / max(n_toxic, 1))).select(id_col).distinct()
     some = texts.where(drawn < 1e6 * max_unlabelled / max(n_docs, 1)).select("text")
-    return fit(_feature_rows(texts.join(toxic, id_col).select("text")), _feature_rows(some), prior)
+    # About ``max_positive`` ids at most, so texts never need a shuffle to find theirs.
+    examples = texts.join(F.broadcast(toxic), id_col).select("text")
+    return fit(_feature_rows(examples), _feature_rows(some), prior)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", to: str = "toxicity") -> DataFrame:
