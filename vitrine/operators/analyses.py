@@ -54,11 +54,10 @@ def top_businesses(fact: DataFrame, businesses: DataFrame, n: int = 10) -> DataF
 
 def category_month_heatmap(wide: DataFrame) -> DataFrame:
     """Revenue per category and month of the year, zero for months without sales."""
-    sums = wide.groupBy("categoria", "mes").agg(F.sum("valor").alias("receita"))
-    grid = wide.select("categoria").distinct().select(
-        "categoria", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("mes"))
-    return grid.join(sums, ["categoria", "mes"], "left").select(
-        "categoria", F.col("mes").cast("int"), F.coalesce(F.col("receita"), F.lit(0.0)).alias("receita"))
+    months = [F.coalesce(F.sum(F.when(F.col("mes") == m, F.col("valor"))), F.lit(0.0)) for m in range(1, 13)]
+    return wide.groupBy("categoria").agg(F.array(*months).alias("_receitas")).select(
+        "categoria", F.posexplode("_receitas").alias("_mes", "receita")).select(
+        "categoria", (F.col("_mes") + 1).alias("mes"), "receita")
 
 
 def revenue_rating_profile(metrics: DataFrame) -> DataFrame:
@@ -114,8 +113,10 @@ def mom_trend(wide: DataFrame) -> DataFrame:
     """Monthly revenue with the change against the calendar month before."""
     months = wide.groupBy("ano", "mes").agg(F.sum("valor").alias("receita")).withColumn(
         "_idx", F.col("ano") * 12 + F.col("mes") - 1)
-    prev = months.select((F.col("_idx") + 1).alias("_idx"), F.col("receita").alias("receita_anterior"))
-    joined = months.join(prev, "_idx", "left")
+    # One row per calendar month, so one ordered window holds them all.
+    before = Window.orderBy("_idx")
+    joined = months.withColumn("receita_anterior", F.when(
+        F.lag("_idx").over(before) == F.col("_idx") - 1, F.lag("receita").over(before)))
     return joined.select(
         "ano", "mes", "receita", "receita_anterior",
         F.when(F.col("receita_anterior") != 0,

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Small tables are split as well, so that no task orders a whole table.
+MIN_BUCKETS = 8
 # At most 4,096 buckets (a comparison tree of depth 12 per row); beyond
 # 8 billion rows the buckets grow past ``rows_per_bucket`` and their windows spill.
 MAX_BUCKETS = 4096
@@ -50,9 +52,7 @@ def _bounds(df: DataFrame, name: str, n_rows: int, n_buckets: int, numeric: bool
 
 def _bucket_column(df: DataFrame, name: str, ascending: bool, rows_per_bucket: int, rows: int | None = None):
     n_rows = df.count() if rows is None else rows
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket)))
-    if n_buckets == 1:
-        return F.lit(0), 1
+    n_buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
     numeric = isinstance(df.schema[name].dataType, _NUMERIC)
     bounds = _bounds(df, name, n_rows, n_buckets, numeric)
     c = F.col(name)
@@ -84,16 +84,6 @@ def ordered_numbering(
     lead, lead_asc = order[0]
     bucket, n_buckets = _bucket_column(df, lead, lead_asc, rows_per_bucket, rows)
     sort = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
-    if n_buckets == 1:
-        # At most ``rows_per_bucket`` rows (a counted bound): one ordered window, no offsets.
-        w = Window.orderBy(*sort)
-        out = df
-        if position:
-            out = out.withColumn(position, (F.lit(start - 1) + F.row_number().over(w)).cast("long"))
-        if value and running:
-            out = out.withColumn(running, F.sum(F.col(value)).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        return out
     b = df.withColumn("_bucket", bucket)
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value:

@@ -200,28 +200,24 @@ def _anti_count(child: DataFrame, key: str, parent: DataFrame, parent_key: str)
 
 def quality_gold_audit(fact: DataFrame, businesses: DataFrame, calendar: DataFrame) -> DataFrame:
     """Six audit counts over the loaded star; zero means pass."""
-    sem_negocio = _anti_count(fact, "business_key", businesses, "business_key")
-    sem_data = _anti_count(fact, "date_key", calendar, "date_key")
-    fused = fact.agg(
-        F.count_if(F.col("valor").isNull() | (F.col("valor") <= 0)).alias("valor"),
-        F.count_if(F.col("avaliacao").isNotNull() & ((F.col("avaliacao") < 1) | (F.col("avaliacao") > 5))).alias("aval"),
-        (F.count(F.lit(1)) - F.count_distinct("transaction_id")).alias("dup"),
+    per_business = fact.groupBy("business_key").agg(F.count(F.lit(1)).alias("_n"))
+    known = businesses.select("business_key", F.lit(True).alias("_known"))
+    links = per_business.join(known, "business_key", "full").agg(
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("fato_sem_negocio"),
+        F.count_if(F.col("_n").isNull()).alias("dimensao_sem_fato"))
+    dates = _anti_count(fact, "date_key", calendar, "date_key").withColumnRenamed("q", "fato_sem_data")
+    values = fact.agg(
+        F.count_if(F.col("valor").isNull() | (F.col("valor") <= 0)).alias("fato_valor_invalido"),
+        F.count_if(F.col("avaliacao").isNotNull() & ((F.col("avaliacao") < 1) | (F.col("avaliacao") > 5))).alias(
+            "fato_avaliacao_fora_faixa"),
+        (F.count(F.lit(1)) - F.count_distinct("transaction_id")).alias("duplicados_transaction_id"),
     )
-    used = fact.select("business_key").where(F.col("business_key").isNotNull()).distinct()
-    sem_fato = lookup_join(businesses.select("business_key"), used, "business_key", "left_anti").agg(
-        F.count(F.lit(1)).alias("q"))
-    rows = [
-        sem_negocio.select(F.lit("fato_sem_negocio").alias("check_sql"), F.col("q").alias("quantidade")),
-        sem_data.select(F.lit("fato_sem_data").alias("check_sql"), F.col("q").alias("quantidade")),
-        fused.select(F.lit("fato_valor_invalido").alias("check_sql"), F.col("valor").alias("quantidade")),
-        fused.select(F.lit("fato_avaliacao_fora_faixa").alias("check_sql"), F.col("aval").alias("quantidade")),
-        fused.select(F.lit("duplicados_transaction_id").alias("check_sql"), F.col("dup").alias("quantidade")),
-        sem_fato.select(F.lit("dimensao_sem_fato").alias("check_sql"), F.col("q").alias("quantidade")),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("check_sql", F.col("quantidade").cast("long"))
+
+    def counts(row: DataFrame) -> DataFrame:
+        return row.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("check_sql"), F.col(c).cast("long").alias("quantidade")) for c in row.columns])))
+
+    return counts(links).unionByName(counts(dates)).unionByName(counts(values))
 
 
 def _key_violations(df: DataFrame, cols: list[str]) -> Column:
