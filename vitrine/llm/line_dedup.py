@@ -57,14 +57,13 @@ def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str =
 
 
 def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text", min_sites: int = 10,
-                           max_share: float = 0.5, removed_col: str | None = None) -> DataFrame:
+                           removed_col: str | None = None) -> DataFrame:
     """Remove boilerplate lines from every text; all rows, other columns and their order stay.
 
-    A text of which boilerplate makes up more than ``max_share`` (in
-    characters) is left as it is: it is a copy of a whole document, which
-    near-duplicate removal handles, not a page with boilerplate around its own
-    text. Null texts stay null. With ``removed_col``, a column of that name holds
-    the number of lines removed.
+    Only a text without any line of its own is left as it is: all of it is found
+    elsewhere, as in copies of a whole document, which near-duplicate removal
+    handles. Null texts stay null. With ``removed_col``, a column of that name
+    holds the number of lines removed.
     """
     found = staged(boilerplate_lines(docs, site_col, text_col, min_sites), "boilerplate")
     text = F.col(text_col)
@@ -76,8 +75,7 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
                          F.monotonically_increasing_id(), "left")
     kept = F.filter(_lines(text), lambda line: ~F.array_contains(F.col("_found"), _key(line)))
     joined = joined.withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
-    cut = F.col("_kept").isNotNull() & (
-        F.length(F.array_join("_kept", "\n")) >= (1 - max_share) * F.length(text))
+    cut = F.coalesce(F.exists("_kept", lambda line: F.trim(line) != ""), F.lit(False))
     columns = [F.when(cut, F.array_join("_kept", "\n")).otherwise(text).alias(text_col) if c == text_col else F.col(f"`{c}`")
                for c in docs.columns if c != removed_col]
     if removed_col:
