@@ -9,3 +9,15 @@ def test_short_texts_lose_long_boilerplate(make_docs, words):
     assert all(got[k] == (f"own {k}", 1) for k in range(12))
     # Nothing in these is their own.
     assert all(got[50 + k] == (f"{passage}\n \n", 0) for k in range(2))
+
+
+def test_long_passages_with_a_third_of_the_rows_on_one_site(make_docs, words):
+    passages = [words(30) for _ in range(6)]
+    site = lambda k: "big" if k % 3 == 0 else f"site{k % 19}"
+    rows = [(100 * p + k, f"{words(20)}\n{passage}", site(k + p)) for p, passage in enumerate(passages) for k in range(10)]
+    # Copies of one document on six sites.
+    rows += [(1000 + k, f"{passages[0][:90]}\nThe end", f"site{k}") for k in range(6)]
+    got = {r.doc_id: (r.text, r.removed) for r in
+           line_dedup.drop_boilerplate_lines(make_docs(rows), removed_col="removed").collect()}
+    assert all(got[k] == (text.splitlines()[0], 1) for k, text, _ in rows[:60])
+    assert all(got[k] == (text, 0) for k, text, _ in rows[60:])

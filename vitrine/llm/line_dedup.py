@@ -2,7 +2,8 @@
 
 The number of distinct sites of every line comes from HyperLogLog sketches,
 which merge while they are aggregated and stay small however often a line
-occurs. Only lines whose estimate lies near the threshold are counted exactly.
+occurs. Only lines whose estimate doesn't lie clearly above the threshold are
+counted exactly.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from vitrine.llm.staging import staged
 #: log2 of the sketch's buckets, and the largest relative error to allow for (three standard errors).
 SKETCH_BITS = 9
 ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: Characters from which on a line hardly recurs by chance, and the sites that make such a line boilerplate.
+LONG_LINE, LONG_LINE_SITES = 30, 5
 #: Parts into which the rows of one text, or the places of one line, are split for joins.
 SPLITS = 16
 
@@ -36,46 +39,51 @@ def _split_join(rows: DataFrame, small: DataFrame, key: str, part: Column, how:
     return rows.withColumn("_part", F.pmod(part, F.lit(SPLITS))).join(copies.hint("merge"), [key, "_part"], how).drop("_part")
 
 
-def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text",
-                      min_sites: int = 10) -> DataFrame:
-    """(line): hashes of the lines that occur on at least ``min_sites`` distinct sites.
+def shared_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text", min_sites: int = 10) -> DataFrame:
+    """(line, boilerplate): hashes of the lines that several sites share, and whether they are boilerplate.
 
-    Lines are compared without spaces at their ends; blank lines and rows
-    without a site or text don't count.
+    A line is boilerplate from ``min_sites`` distinct sites on, a long one from
+    LONG_LINE_SITES on if that is less. Lines are compared without spaces at
+    their ends; blank lines and rows without a site or text don't count.
     """
+    least = min(min_sites, LONG_LINE_SITES)
+    line = F.trim("line")
     lines = (docs.where(F.col(site_col).isNotNull())
              .select(F.col(site_col).alias("site"), F.explode(_lines(F.col(text_col))).alias("line"))
-             .where(F.trim("line") != "").select("site", _key(F.col("line")).alias("line")))
+             .where(line != "").select("site", _key(F.col("line")).alias("line"), F.when(
+                 F.length(line) >= LONG_LINE, least).otherwise(min_sites).alias("needed")))
     sites = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), F.lit(SKETCH_BITS)))
-    spread = staged(lines.groupBy("line").agg(sites.alias("sites"))
-                    .where(F.col("sites") >= min_sites * (1 - ERROR)), "line-sites")
-    sure = spread.where(F.col("sites") > min_sites * (1 + ERROR)).select("line")
-    near = spread.where(F.col("sites") <= min_sites * (1 + ERROR)).select("line")
-    counted = (lines.join(near, "line").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
-               .where(F.col("sites") >= min_sites).select("line"))
-    return sure.unionByName(counted)
+    spread = staged(lines.groupBy("line").agg(sites.alias("sites"), F.max("needed").alias("needed"))
+                    .where(F.col("sites") >= least * (1 - ERROR)), "line-sites")
+    sure = F.col("sites") > min_sites * (1 + ERROR)
+    near = spread.where(~sure).select("line", "needed")
+    counted = (lines.select("site", "line").join(near, "line").distinct().groupBy("line", "needed")
+               .agg(F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= least))
+    return spread.where(sure).select("line", F.lit(True).alias("boilerplate")).unionByName(
+        counted.select("line", (F.col("sites") >= F.col("needed")).alias("boilerplate")))
 
 
 def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text", min_sites: int = 10,
                            removed_col: str | None = None) -> DataFrame:
     """Remove boilerplate lines from every text; all rows, other columns and their order stay.
 
-    Only a text without any line of its own is left as it is: all of it is found
-    elsewhere, as in copies of a whole document, which near-duplicate removal
-    handles. Null texts stay null. With ``removed_col``, a column of that name
+    Only a text of which several sites share every line is left as it is: it is
+    a copy of a whole document, which near-duplicate removal handles. Null texts stay null. With ``removed_col``, a column of that name
     holds the number of lines removed.
     """
-    found = staged(boilerplate_lines(docs, site_col, text_col, min_sites), "boilerplate")
+    found = staged(shared_lines(docs, site_col, text_col, min_sites), "shared-lines")
     text = F.col(text_col)
     places = docs.select(F.xxhash64(text).alias("_text_key"), F.explode(_lines(text)).alias("_line"))
     places = places.select("_text_key", _key(F.col("_line")).alias("line"))
     marked = (_split_join(places, found, "line", F.col("_text_key")).distinct()
-              .groupBy("_text_key").agg(F.collect_list("line").alias("_found")))
+              .groupBy("_text_key").agg(F.collect_list("line").alias("_shared"), F.collect_list(F.when(F.col("boilerplate"), F.col("line"))).alias("_found"))
+              .where(F.size("_found") > 0))
     joined = _split_join(docs.withColumn("_text_key", F.xxhash64(text)), staged(marked, "marked"), "_text_key",
                          F.monotonically_increasing_id(), "left")
     kept = F.filter(_lines(text), lambda line: ~F.array_contains(F.col("_found"), _key(line)))
     joined = joined.withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
-    cut = F.coalesce(F.exists("_kept", lambda line: F.trim(line) != ""), F.lit(False))
+    own = F.exists("_kept", lambda line: (F.trim(line) != "") & ~F.array_contains(F.col("_shared"), _key(line)))
+    cut = F.coalesce(own, F.lit(False))
     columns = [F.when(cut, F.array_join("_kept", "\n")).otherwise(text).alias(text_col) if c == text_col else F.col(f"`{c}`")
                for c in docs.columns if c != removed_col]
     if removed_col:
