@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+
+from vitrine.llm import near_dedup
 from vitrine.llm.components import connected_components
 from vitrine.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 
@@ -62,3 +65,25 @@ def test_components_of_a_long_chain_and_a_star(spark):
     labels = {r.node: r.label for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert {labels[k] for k in range(41)} != {labels[k] for k in range(100, 130)}
     assert len({labels[k] for k in range(41)}) == len({labels[k] for k in range(100, 130)}) == 1
+
+
+def test_estimates_of_short_texts_are_unbiased():
+    pick = np.random.default_rng(2)
+    functions, lost = near_dedup._functions(near_dedup.FINE[0]), 0
+    for _ in range(200):
+        values = pick.integers(0, 1 << 64, 20, np.uint64)
+        one, other = (near_dedup._packed(near_dedup._minima(x, *functions)[None], near_dedup.FINE[1])[0]
+                      for x in (values[:18], values[2:]))
+        equal = near_dedup.FINE[0] - sum(int(x).bit_count() for x in one ^ other)
+        lost += 2 * equal / near_dedup.FINE[0] - 1 < near_dedup._likely(0.8, near_dedup.FINE)
+    assert lost == 0
+
+
+def test_groups_of_short_texts_that_differ_by_a_word(make_docs, words):
+    texts = []
+    for _ in range(40):
+        text = words(9)
+        texts += [text, *(f"{text} {words(1)}" for _ in range(5)), *(f"{words(1)} {text}" for _ in range(5))]
+    rows = list(enumerate(texts))
+    got = near_duplicate_groups(make_docs(rows), words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected_groups(rows, 2)

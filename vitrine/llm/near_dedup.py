@@ -2,10 +2,11 @@
 
 A document is the set of its distinct word shingles. Each set gets MinHash
 minima; groups of minima form bands, and documents that share a band are
-compared. Only the low bits of the minima are kept, packed into a few longs:
+compared. Only a few bits of each scrambled minimum are kept, packed into longs:
 the share of equal positions, counted with bit operations and corrected for
 chance collisions, estimates the similarity and drops weak candidates. What
-remains is confirmed on the full shingle sets.
+remains is confirmed on the full shingle sets. Small sets, for which estimates
+are poor, are compared in full at once.
 
 Groups of copies never turn into all their pairs. Equal sets count as one
 node. Within a band every node is first compared with one centre only; then
@@ -33,6 +34,8 @@ ROUGH, FINE = (BAND_ROWS * BANDS, 2), (2048, 1)
 CENTRE_TURNS = 2
 #: Standard deviations by which the estimate may fall short of the true similarity.
 MARGIN = 4.0
+#: Shingles up to which a set is compared in full instead of by its fine signature.
+SMALL_SET = 64
 
 
 def _functions(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,10 +53,15 @@ def _minima(values: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.n
 
 
 def _packed(minima: np.ndarray, bits: int) -> np.ndarray:
-    """The low bits of each row's minima, packed into longs."""
+    """A few bits of each row's minima, packed into longs.
+
+    The low bits of a minimum are those of its shingle, the same for all hash
+    functions, so each minimum is first scrambled in a way of its function's own.
+    """
     per_long = 64 // bits
+    minima = mixed(minima + constants(minima.shape[1], 14))
     padded = np.zeros((len(minima), -(-minima.shape[1] // per_long) * per_long), np.uint64)
-    padded[:, : minima.shape[1]] = minima & np.uint32((1 << bits) - 1)
+    padded[:, : minima.shape[1]] = minima & np.uint64((1 << bits) - 1)
     shifted = padded.reshape(len(minima), -1, per_long) << (np.arange(per_long, dtype=np.uint64) * np.uint64(bits))
     return np.bitwise_or.reduce(shifted, axis=2)
 
@@ -144,16 +152,24 @@ def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _fine_signatures(texts: DataFrame, words: int) -> DataFrame:
-    """(node, signature) with many more hash functions than the first one."""
+    """(node, signature, members): many more hash functions than the first one, and small sets in full, others null."""
     def compute(batches):
         functions = _functions(FINE[0])
         for batch in batches:
             for row in batch.to_pylist():
                 minima = _minima(np.array(row["members"], np.int64).view(np.uint64), *functions)
-                yield pa.RecordBatch.from_arrays([pa.array([row["node"]]), _longs(_packed(minima[None], FINE[1]))],
-                                                 names=["node", "signature"])
+                small = row["members"] if len(row["members"]) <= SMALL_SET else None
+                yield pa.RecordBatch.from_arrays([pa.array([row["node"]]), _longs(_packed(minima[None], FINE[1])),
+                                                  pa.array([small], pa.list_(pa.int64()))],
+                                                 names=["node", "signature", "members"])
+
+    return _shingle_sets(texts, words).mapInArrow(compute, "node long, signature array<long>, members array<long>")
+
 
-    return _shingle_sets(texts, words).mapInArrow(compute, "node long, signature array<long>")
+def _reaches(x: Column, y: Column, percent: int) -> Column:
+    """Whether two full shingle sets reach the similarity."""
+    common = F.size(F.array_intersect(x, y))
+    return 100 * common >= percent * (F.size(x) + F.size(y) - common)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -163,8 +179,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     sets = staged(_shingle_sets(texts.join(used, "node", "left_semi").select("node", "text"), words), "sets")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("members").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return staged(both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
+    return staged(both.where(_reaches(F.col("x"), F.col("y"), percent)).select("a", "b"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -210,7 +225,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         return staged(placed.join(mixed_bands.select("band"), "band"), "unsettled")
 
     def similar(one: str, other: str) -> Column:
-        return estimated_similarity(F.col(f"{one}.signature"), F.col(f"{other}.signature"), FINE) >= _likely(percent / 100, FINE)
+        x, y = F.col(f"{one}.members"), F.col(f"{other}.members")
+        estimate = estimated_similarity(F.col(f"{one}.signature"), F.col(f"{other}.signature"), FINE)
+        return F.when(x.isNotNull() & y.isNotNull(), _reaches(x, y, percent)).otherwise(
+            estimate >= _likely(percent / 100, FINE))
 
     fine = staged(_fine_signatures(texts.join(unsettled().select("node").distinct(), "node", "left_semi").select(
         "node", "text"), words).join(nodes.select("node", "bands"), "node"), "fine-signatures")
@@ -218,7 +236,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         left = unsettled().join(fine, "node")
         if turn < CENTRE_TURNS:
             # Another centre in each band: a node outside the component meets up to BANDS of its members.
-            centre = left.groupBy("band").agg(F.min_by(F.struct("node", "label", "signature"), F.xxhash64(
+            centre = left.groupBy("band").agg(F.min_by(F.struct("node", "label", "signature", "members"), F.xxhash64(
                 "node", "band", F.lit(turn))).alias("c")).select("band", "c.*")
             pairs = left.alias("one").join(centre.alias("other"), (F.col("one.band") == F.col("other.band"))
                                            & (F.col("one.label") != F.col("other.label")) & similar("one", "other"))
