@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 from vitrine.llm.staging import staged
 from vitrine.llm.tokens import PUNCTUATION, chunks, constants, mixed
 
-#: Positions of a window that count (1) and that may differ (0). Each seed has seven of eleven.
-MASKS = ("11101010011", "11001101101", "10110011011")
+#: Positions of a window that count (1) and that may differ (0). Each seed has six of eleven. Wherever the words
+#: lie that may be replaced in a passage (see LEAST_EQUAL), one of these seeds misses them all.
+MASKS = ("11001010011", "10110001011", "10100110110", "01111011000", "01101100101", "10011101100", "00010111101")
 SPAN = len(MASKS[0])
 #: Words compared around a hit, and the share of them that must be equal.
 WINDOW, LEAST_EQUAL = 20, 0.8
