@@ -30,7 +30,7 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _split_join(rows: DataFrame, small: DataFrame, key: str, part: Column, how: str = "inner") -> DataFrame:
+def split_join(rows: DataFrame, small: DataFrame, key: str, part: Column, how: str = "inner") -> DataFrame:
     """Join where one key may hold much of ``rows``: each part of it meets its own copy of ``small``.
 
     The join is always a shuffled one, as ``small`` grows with the data.
@@ -75,10 +75,10 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     text = F.col(text_col)
     places = docs.select(F.xxhash64(text).alias("_text_key"), F.explode(_lines(text)).alias("_line"))
     places = places.select("_text_key", _key(F.col("_line")).alias("line"))
-    marked = (_split_join(places, found, "line", F.col("_text_key")).distinct()
+    marked = (split_join(places, found, "line", F.col("_text_key")).distinct()
               .groupBy("_text_key").agg(F.collect_list("line").alias("_shared"), F.collect_list(F.when(F.col("boilerplate"), F.col("line"))).alias("_found"))
               .where(F.size("_found") > 0))
-    joined = _split_join(docs.withColumn("_text_key", F.xxhash64(text)), staged(marked, "marked"), "_text_key",
+    joined = split_join(docs.withColumn("_text_key", F.xxhash64(text)), staged(marked, "marked"), "_text_key",
                          F.monotonically_increasing_id(), "left")
     kept = F.filter(_lines(text), lambda line: ~F.array_contains(F.col("_found"), _key(line)))
     joined = joined.withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
