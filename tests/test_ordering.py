@@ -1,13 +1,13 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.ordering import ordered_numbering, surrogate_keys
+from vitrine.operators.ordering import ordered_numbering, rank_within, store_sorted, surrogate_keys
 from vitrine.operators.ranks import exact_median
 
 
-def test_surrogate_keys_gap_free_across_many_buckets(spark):
+def test_surrogate_keys_gap_free_across_many_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 100_003).alias("o")).repartition(5)
-    keyed = surrogate_keys(df, "o", "k", start=11, rows_per_bucket=300)
+    keyed = surrogate_keys(df, "o", "k", start=11, partitions=17)
     got = sorted((r["o"], r["k"]) for r in keyed.collect())
     assert [k for _, k in got] == list(range(11, 11 + 5000))
 
@@ -16,7 +16,7 @@ def test_descending_order_with_tie_breaker_and_running_sum(spark):
     rows = [(i % 13 * 1.5, i) for i in range(400)]
     df = spark.createDataFrame(rows, "v double, id long")
     out = ordered_numbering(df, [("v", False), ("id", True)], position="p", value="v", running="c",
-                            rows_per_bucket=50).collect()
+                            partitions=8).collect()
     expected = sorted(rows, key=lambda r: (-r[0], r[1]))
     got = sorted(out, key=lambda r: r["p"])
     assert [(r["v"], r["id"]) for r in got] == expected
@@ -29,7 +29,7 @@ def test_descending_order_with_tie_breaker_and_running_sum(spark):
 def test_string_order_lead_column(spark):
     words = [f"w{i:04d}" for i in range(300)][::-1]
     df = spark.createDataFrame([(w,) for w in words], "w string")
-    out = surrogate_keys(df, "w", "k", rows_per_bucket=40).orderBy("k").collect()
+    out = surrogate_keys(df, "w", "k", partitions=7).orderBy("k").collect()
     assert [r["w"] for r in out] == sorted(words)
 
 
@@ -44,6 +44,21 @@ def test_exact_median_matches_brute_force(spark):
 
 def test_window_free_numbering_equals_row_number(spark):
     df = spark.range(0, 1000).select((F.col("id") * 37 % 1000).alias("o"))
-    a = {r["o"]: r["k"] for r in surrogate_keys(df, "o", "k", rows_per_bucket=64).collect()}
+    a = {r["o"]: r["k"] for r in surrogate_keys(df, "o", "k", partitions=16).collect()}
     b = {r["o"]: r["k"] for r in df.select("o", F.row_number().over(Window.orderBy("o")).alias("k")).collect()}
     assert a == b
+
+
+def test_more_partitions_than_rows_and_an_empty_table(spark):
+    few = spark.createDataFrame([(3,), (1,), (None,)], "o long")
+    assert {r["o"]: r["k"] for r in surrogate_keys(few, "o", "k", partitions=40).collect()} == {None: 1, 1: 2, 3: 3}
+    assert surrogate_keys(few.limit(0), "o", "k").collect() == []
+
+
+def test_rank_within_groups_that_span_partitions(spark):
+    # One group holds most rows; nulls are a group of their own.
+    rows = [("hot" if i % 5 else None if i % 10 else "b", i) for i in range(600)]
+    stored = store_sorted(spark.createDataFrame(rows, "g string, o long"), [("g", True), ("o", True)], partitions=9)
+    got = {(r["g"], r["o"]): r["at"] for r in rank_within(stored, "g", "at").collect()}
+    for group in ("hot", "b", None):
+        assert [got[group, o] for g, o in rows if g == group] == list(range(sum(g == group for g, _ in rows)))

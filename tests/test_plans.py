@@ -33,11 +33,12 @@ def test_first_row_dedup_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
-def test_numbering_many_buckets_is_range_partitioned(spark):
+def test_numbering_reads_the_stored_order_not_the_input(spark):
     df = spark.range(0, 3000).select((F.col("id") * 7 % 3001).alias("o"))
-    p = plan(surrogate_keys(df, "o", "k", rows_per_bucket=500))
-    assert "rangepartitioning(_bucket" in p
-    assert "Window [row_number()" in p or "row_number()" in p
+    p = plan(surrogate_keys(df, "o", "k", partitions=6))
+    assert "Range (" not in p and "rangepartitioning" not in p
+    # Only the offsets, one row per partition, go through a window.
+    assert p.count("Window [") == 1 and "BroadcastHashJoin" in p
 
 
 def test_fact_scan_reads_only_needed_columns(spark, small_dir):

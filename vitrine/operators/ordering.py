@@ -1,68 +1,57 @@
 """Gap-free numbering and running totals in a global order, without a single-task window.
 
 A global ``row_number()`` or running ``sum()`` over the whole table puts every
-row into one task. Here rows are first assigned to ordered buckets (ranges of
-the leading order column, bounds taken from an approximate quantile sketch or
-a sample), each bucket is numbered by a window partitioned by the bucket, and
-the per-bucket counts and sums, one small row per bucket, give the offsets
-that are added back through a broadcast join. The bucket of a row is a pure
-function of its values, so a recomputed task gives the same numbers.
+row into one task. Here the table is sorted once by ranges of its order columns
+and stored, and every stored row keeps its partition and its place in it. The
+counts and sums of the partitions, one small row each, then give the offsets
+that turn places into positions. There is no bound on the number of partitions,
+the input is read once after sorting, and since the places are stored, a lost
+executor can't change a number.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Small tables are split as well, so that no task orders a whole table.
-MIN_BUCKETS = 8
-# At most 4,096 buckets (a comparison tree of depth 12 per row); beyond
-# 8 billion rows the buckets grow past ``rows_per_bucket`` and their windows spill.
-MAX_BUCKETS = 4096
-
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-
-
-def _bucket_tree(c: Column, bounds: list, lo: int = 0) -> Column:
-    """Index of the first bound greater than the value, by a balanced comparison tree."""
-    if not bounds:
-        return F.lit(lo)
-    mid = len(bounds) // 2
-    return F.when(c < F.lit(bounds[mid]), _bucket_tree(c, bounds[:mid], lo)).otherwise(
-        _bucket_tree(c, bounds[mid + 1:], lo + mid + 1)
-    )
-
-
-def _bounds(df: DataFrame, name: str, n_rows: int, n_buckets: int, numeric: bool) -> list:
-    if numeric:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        qs = df.approxQuantile(name, probs, 1.0 / (4 * n_buckets))
-    else:
-        fraction = min(1.0, 50.0 * n_buckets / max(n_rows, 1))
-        sample = sorted(r[0] for r in df.select(name).where(F.col(name).isNotNull())
-                        .sample(False, fraction, seed=17).distinct().collect())
-        step = max(1, len(sample) // n_buckets)
-        qs = sample[step::step]
-    return sorted(set(q for q in qs if q is not None))
-
-
-def _bucket_column(df: DataFrame, name: str, ascending: bool, rows_per_bucket: int, rows: int | None = None):
-    n_rows = df.count() if rows is None else rows
-    n_buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
-    numeric = isinstance(df.schema[name].dataType, _NUMERIC)
-    bounds = _bounds(df, name, n_rows, n_buckets, numeric)
-    c = F.col(name)
-    idx = _bucket_tree(c, bounds)
-    last = len(bounds)
-    if not ascending:
-        idx = F.lit(last) - idx
-    # Nulls sort first ascending and last descending, as Spark's default orderings do.
-    null_bucket = 0 if ascending else last
-    return F.when(c.isNull(), F.lit(null_bucket)).otherwise(idx), last + 1
+
+from vitrine.session import scratch_path
+
+#: Columns added by ``store_sorted``: the partition of the global order and the row's place in it, from 0.
+PART, PLACE = "_part", "_place"
+
+
+def _sort_keys(order: list[tuple[str, bool]]) -> list[Column]:
+    return [F.col(f"`{c}`").asc() if ascending else F.col(f"`{c}`").desc() for c, ascending in order]
+
+
+def store_sorted(df: DataFrame, order: list[tuple[str, bool]], partitions: int | None = None) -> DataFrame:
+    """Sort ``df`` globally, store it and read it back with the columns ``PART`` and ``PLACE``.
+
+    ``order`` is a list of (column, ascending) pairs; nulls come first in
+    ascending columns. Equal order values stay together in one partition, so add
+    a tie-breaker where a value may hold a large share of the rows. Without
+    ``partitions`` the session's shuffle settings decide their number.
+    """
+    keys = _sort_keys(order)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    # The upper bits of the generated id number the partition, the lower 33 bits the rows in it.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    path = scratch_path(df.sparkSession, "sorted")
+    ranged.sortWithinPartitions(*keys).withColumns({PART: F.spark_partition_id(), PLACE: place}).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def rank_within(stored: DataFrame, group: str, to: str) -> DataFrame:
+    """Add the rank from 0 of each row within its ``group``, for a table stored in an order led by ``group``.
+
+    A group may span any number of partitions; nulls are a group of their own.
+    """
+    spans = stored.groupBy(F.col(PART).alias("_at"), F.col(group).alias("_of")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(PLACE).alias("_first"))
+    earlier = Window.partitionBy("_of").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select("_at", "_of", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    joined = stored.join(offsets, (F.col(PART) == F.col("_at")) & F.col(group).eqNullSafe(F.col("_of")))
+    return joined.withColumn(to, F.col(PLACE) + F.col("_shift")).drop("_at", "_of", "_shift")
 
 
 def ordered_numbering(
@@ -72,47 +61,33 @@ def ordered_numbering(
     start: int = 1,
     value: str | None = None,
     running: str | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    rows: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add a gap-free ``position`` (from ``start``) and optionally a running sum of ``value``.
 
     ``order`` is a list of (column, ascending) pairs; it should be a total order
-    (add a unique tie-breaker) for the numbering to be reproducible. ``rows``
-    is the row count when the caller already knows it (it sizes the buckets).
+    (add a unique tie-breaker) for the numbering to be reproducible.
     """
-    lead, lead_asc = order[0]
-    bucket, n_buckets = _bucket_column(df, lead, lead_asc, rows_per_bucket, rows)
-    sort = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
-    b = df.withColumn("_bucket", bucket)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if value:
-        aggs.append(F.sum(F.col(value)).alias("_w"))
-    stats = b.groupBy("_bucket").agg(*aggs)
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
-        *([F.coalesce(F.sum("_w").over(before), F.lit(0.0)).alias("_off_w")] if value else []),
-    )
-    w = Window.partitionBy("_bucket").orderBy(*sort)
-    numbered = b.repartitionByRange(n_buckets, "_bucket").withColumn("__rn", F.row_number().over(w))
-    if value:
-        numbered = numbered.withColumn(
-            "__run", F.sum(F.col(value)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
-    # ``offsets`` has one row per bucket, a bound fixed by the bucket count.
-    out = numbered.join(F.broadcast(offsets), "_bucket")
-    if position:
-        out = out.withColumn(position, (F.lit(start - 1) + F.col("_off_n") + F.col("__rn")).cast("long"))
+    stored = store_sorted(df, order, partitions)
+    before = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: small enough for one task and for a broadcast.
+    totals = stored.groupBy(F.col(PART).alias("_of")).agg(
+        F.count(F.lit(1)).alias("_n"), *([F.sum(value).alias("_w")] if value else []))
+    offsets = totals.select(
+        F.col("_of").alias(PART), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        *([F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_off_w")] if value else []))
+    out = stored.join(F.broadcast(offsets), PART)
     if value and running:
-        out = out.withColumn(running, F.col("_off_w") + F.col("__run"))
-    return out.drop("_bucket", "__rn", "__run", "_off_n", "_off_w")
+        inside = Window.partitionBy(PART).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = out.withColumn(running, F.col("_off_w") + F.sum(value).over(inside))
+    if position:
+        out = out.withColumn(position, (F.col("_off_n") + F.col(PLACE) + F.lit(start)).cast("long"))
+    return out.drop(PART, PLACE, "_off_n", "_off_w")
 
 
 def surrogate_keys(df: DataFrame, order: list[tuple[str, bool]] | str, key: str, start: int = 1,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, rows: int | None = None) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """Number rows gap-free from ``start`` in the given order, at any size and partitioning."""
     if isinstance(order, str):
         order = [(order, True)]
-    return ordered_numbering(df, order, position=key, start=start, rows_per_bucket=rows_per_bucket, rows=rows)
+    return ordered_numbering(df, order, position=key, start=start, partitions=partitions)

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.ordering import DEFAULT_ROWS_PER_BUCKET, ordered_numbering
+from vitrine.operators.ordering import ordered_numbering
 from vitrine.session import checkpoint_root
 
+#: Distinct values up to which one task ranks a whole column.
+MAX_RANKED_TOGETHER = 2_000_000
+
 
 def exact_median(df: DataFrame, column: str) -> float | None:
     """Median of the non-null values (mean of the two middle values for an even count)."""
@@ -22,11 +25,11 @@ def exact_median(df: DataFrame, column: str) -> float | None:
     return exact_median_of_counts(counts)
 
 
-def exact_medians(long: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> dict:
+def exact_medians(long: DataFrame, ranked_together: int = MAX_RANKED_TOGETHER) -> dict:
     """Exact median per ``coluna`` of a long (coluna, v) table, nulls left out.
 
     The per-value counts of all columns are computed by one aggregate and
-    written once as a checkpoint. Columns with at most ``rows_per_bucket``
+    written once as a checkpoint. Columns with at most ``ranked_together``
     distinct values (a checked bound) are ranked together by one window per
     column; larger ones go through ``ordered_numbering``.
     """
@@ -36,7 +39,7 @@ def exact_medians(long: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKE
               .checkpoint())
     sizes = {r["coluna"]: (r["n"], r["d"]) for r in
              counts.groupBy("coluna").agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("d")).collect()}
-    small = {c: n for c, (n, d) in sizes.items() if d <= rows_per_bucket}
+    small = {c: n for c, (n, d) in sizes.items() if d <= ranked_together}
     out = {}
     if small:
         ranks = spark.createDataFrame([(c, (n + 1) // 2, n // 2 + 1) for c, n in small.items()],

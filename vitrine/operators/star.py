@@ -64,11 +64,12 @@ def dim_business(clean_biz: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(kept_sales: DataFrame, businesses: DataFrame, batch_id: str) -> DataFrame:
-    """Fact rows without the sale key: business key looked up by business_id."""
+def fact_rows(numbered_sales: DataFrame, businesses: DataFrame, batch_id: str) -> DataFrame:
+    """Fact rows of numbered sales: business key looked up by business_id."""
     keys = businesses.select("business_id", "business_key")
-    joined = lookup_join(kept_sales, keys, "business_id", "left")
+    joined = lookup_join(numbered_sales, keys, "business_id", "left")
     return joined.select(
+        "sale_key",
         "transaction_id",
         "business_key",
         date_key("data_venda").alias("date_key"),
@@ -79,22 +80,16 @@ def fact_rows(kept_sales: DataFrame, businesses: DataFrame, batch_id: str) -> Da
         "canal",
         "avaliacao",
         F.lit(batch_id).alias("batch_id"),
-        ORDER,
     )
 
 
 def fact_sales(kept_sales: DataFrame, businesses: DataFrame, batch_id: str, start: int = 1) -> DataFrame:
     """Sales fact with ``sale_key`` numbered from ``start`` in load order.
 
-    The fact has one row per kept sale (the business lookup is a left join on
-    a unique key), so the kept sales' count sizes the numbering.
+    The stored sales are numbered first and get their business keys after, so
+    the lookup join runs once.
     """
-    rows = surrogate_keys(fact_rows(kept_sales, businesses, batch_id), ORDER, "sale_key", start=start,
-                          rows=kept_sales.count())
-    return rows.select(
-        "sale_key", "transaction_id", "business_key", "date_key", "valor", "quantidade", "ticket_medio",
-        "forma_pagamento", "canal", "avaliacao", "batch_id",
-    )
+    return fact_rows(surrogate_keys(kept_sales, ORDER, "sale_key", start=start), businesses, batch_id)
 
 
 def business_metrics(fact: DataFrame, businesses: DataFrame) -> DataFrame:
