@@ -41,15 +41,18 @@ def store_sorted(df: DataFrame, order: list[tuple[str, bool]], partitions: int |
     return df.sparkSession.read.parquet(path)
 
 
-def rank_within(stored: DataFrame, group: str, to: str) -> DataFrame:
+def rank_within(stored: DataFrame, group: str, to: str, size: str | None = None) -> DataFrame:
     """Add the rank from 0 of each row within its ``group``, for a table stored in an order led by ``group``.
 
     A group may span any number of partitions; nulls are a group of their own.
+    ``size`` names a column for the number of rows of the group.
     """
     spans = stored.groupBy(F.col(PART).alias("_at"), F.col(group).alias("_of")).agg(
         F.count(F.lit(1)).alias("_n"), F.min(PLACE).alias("_first"))
     earlier = Window.partitionBy("_of").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select("_at", "_of", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    offsets = spans.select(
+        "_at", "_of", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+        *([F.sum("_n").over(Window.partitionBy("_of")).alias(size)] if size else []))
     joined = stored.join(offsets, (F.col(PART) == F.col("_at")) & F.col(group).eqNullSafe(F.col("_of")))
     return joined.withColumn(to, F.col(PLACE) + F.col("_shift")).drop("_at", "_of", "_shift")
 
