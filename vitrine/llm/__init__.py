@@ -2,6 +2,7 @@
 
 Each module holds one operator on DataFrames: near-duplicate removal, quality
 rules, chat formatting, sharding, line deduplication, personal-data spans,
-page text extraction, benchmark decontamination, subword sampling and
-toxicity scoring. ``jobs`` applies them to a folder of tables.
+page text extraction, benchmark decontamination, subword sampling, toxicity
+scoring, dataset manifests, token files and embedding whitening. ``jobs``
+applies them to a folder of tables.
 """

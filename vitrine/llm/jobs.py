@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
-    chat, decontaminate, html_text, line_dedup, near_dedup, pii, quality, segmentation, shards, toxicity,
+    chat, decontaminate, html_text, line_dedup, merkle, near_dedup, pii, quality, segmentation, shards, token_files, toxicity,
+    whitening,
 )
+from vitrine.session import scratch_path
 from vitrine.sources.landing import read_table
 
 #: Scores from here on count as toxic.
@@ -97,3 +99,32 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document into subword pieces."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return segmentation.sample_segmentations(docs, segmentation.load_vocabulary())
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether the documents still match it after some lost their line feeds."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    records = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", merkle.record_digest(*map(F.col, [*fields, "text"])).alias("leaf"),
+        merkle.record_digest(*map(F.col, fields), tampered).alias("found"))
+    proven = merkle.merkle_manifest(records, "leaf", "source", "doc_id")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings_text(F.col("path")), 256).alias("proof_sha256"),
+                         merkle.folded_root(F.col("found"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token ids in files of equal-length sequences; what reading the files back gives."""
+    docs = read_table(spark, data_dir, "documents")
+    files = token_files.write_sequences(docs, scratch_path(spark, "sequences"), token_files.tokenizer_path(), end_id=2)
+    return token_files.read_documents(files).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen whitened components of every usable embedding, one row each, with figures on the fit."""
+    fit = whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), components=16)
+    explained = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]).cast("array<double>")
+    return fit.rows.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", F.col("col").alias("whitened"),
+        F.get(explained, F.col("pos")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
