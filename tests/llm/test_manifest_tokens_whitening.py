@@ -91,12 +91,12 @@ def test_token_files_round_trip(spark, make_docs, tmp_dir):
     assert len(os.listdir(f"{tmp_dir}/files")) == files.count()
 
 
-def test_sequences_are_views_of_the_mapped_file(spark, make_docs, tmp_dir, monkeypatch):
-    monkeypatch.setattr(token_files, "BATCH", 2)
-    files = token_files.write_sequences(make_docs([(1, "some words " * 40)]), f"{tmp_dir}/files",
+def test_sequences_are_views_of_the_mapped_file(spark, make_docs, tmp_dir):
+    text = "some words " * 10_000
+    files = token_files.write_sequences(make_docs([(1, text)]), f"{tmp_dir}/files",
                                         token_files.tokenizer_path(), end_id=2, length=32)
     file = token_files.open_sequences(files.first()["path"])
-    whole = _plain(["some words " * 40])[0]
+    whole = _plain([text])[0]
     ids, mask = token_files.sequence(file, 1)
     assert ids.tolist() == whole[32:64] and mask.all() and not ids.flags.owndata and not ids.flags.writeable
     last = len(whole) // 32

@@ -4,8 +4,9 @@ Documents are encoded in order of their id and put end to end, each with an end
 token, and the stream is cut into sequences of a fixed length. An Arrow file
 stores them in record batches of fixed-size lists: a reader maps the file and
 gets any sequence and its mask as arrays on the mapped bytes, without parsing or
-copying. Each sequence also lists the documents that begin in it, so texts can be
-found again.
+copying. All full sequences share one stored mask, and only the last of a file,
+which is filled up, has its own. Each sequence also lists the documents that begin
+in it, so texts can be found again.
 
 Every task writes one file under a new name and reports it. Only reported files
 count, so a task that is run again leaves nothing behind that is read.
@@ -149,12 +150,13 @@ class SequenceWriter:
     def __init__(self, path: str, id_type: pa.DataType, token_type: pa.DataType, length: int):
         self.length = length
         self.schema = pa.schema([
-            ("ids", pa.list_(token_type, length)), ("mask", pa.list_(pa.uint8(), length)),
+            ("ids", pa.list_(token_type, length)), ("mask", pa.dictionary(pa.int8(), pa.list_(pa.uint8(), length))),
             ("documents", pa.list_(pa.struct([("id", id_type), ("at", pa.int32())])))])
         system, inner = fs.FileSystem.from_uri(path)
         system.create_dir(os.path.dirname(inner), recursive=True)
         self.sink = system.open_output_stream(inner)
-        self.file = pa.ipc.new_file(self.sink, self.schema)
+        # The mask of the last sequence is added to the stored ones when it is known.
+        self.file = pa.ipc.new_file(self.sink, self.schema, options=pa.ipc.IpcWriteOptions(emit_dictionary_deltas=True))
         self.ids = np.zeros(0, token_type.to_pandas_dtype())
         self.documents, self.starts = pa.array([], id_type), np.zeros(0, np.int64)
 
@@ -170,13 +172,17 @@ class SequenceWriter:
 
     def _write(self, sequences: int, real: int) -> None:
         taken = sequences * self.length
-        mask = (np.arange(taken) < real).astype(np.uint8)
+        masks, mask_of = np.ones(self.length, np.uint8), np.zeros(sequences, np.int8)
+        if real < taken:
+            masks = np.concatenate([masks, np.arange(taken - self.length, taken) < real]).astype(np.uint8)
+            mask_of[-1] = 1
         bounds = np.searchsorted(self.starts, np.arange(sequences + 1) * self.length).astype(np.int32)
         began = pa.StructArray.from_arrays(
             [self.documents[: bounds[-1]], pa.array((self.starts[: bounds[-1]] % self.length).astype(np.int32))], ["id", "at"])
         table = pa.Table.from_arrays(
             [pa.FixedSizeListArray.from_arrays(pa.array(self.ids[:taken]), self.length),
-             pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length), pa.ListArray.from_arrays(bounds, began)],
+             pa.DictionaryArray.from_arrays(mask_of, pa.FixedSizeListArray.from_arrays(pa.array(masks), self.length)),
+             pa.ListArray.from_arrays(bounds, began)],
             schema=self.schema)
         self.file.write_table(table, max_chunksize=BATCH)
         self.ids, self.starts = self.ids[taken:], self.starts[bounds[-1]:] - taken
@@ -237,7 +243,8 @@ def sequence(file: pa.ipc.RecordBatchFileReader, k: int) -> tuple[np.ndarray, np
     """Ids and mask of the file's sequence ``k``, as arrays on the file's own bytes."""
     size = file.get_batch(0).num_rows
     batch = file.get_batch(k // size)
-    return tuple(batch.column(c)[k % size].values.to_numpy(zero_copy_only=True) for c in (0, 1))
+    masks, mask = batch.column(1).dictionary, batch.column(1).indices[k % size].as_py()
+    return tuple(x.values.to_numpy(zero_copy_only=True) for x in (batch.column(0)[k % size], masks[mask]))
 
 
 def _documents(path: str) -> Iterator[tuple]:
@@ -246,7 +253,8 @@ def _documents(path: str) -> Iterator[tuple]:
     document, before = None, 0
     for k in range(file.num_record_batches):
         batch = file.get_batch(k)
-        real = int(pc.sum(batch.column(1).flatten()).as_py())
+        masks = batch.column(1).dictionary.flatten().to_numpy().reshape(-1, batch.column(0).type.list_size)
+        real = int(masks.sum(axis=1)[batch.column(1).indices.to_numpy()].sum())
         ids = batch.column(0).flatten().to_numpy()[:real].astype("<u4")
         began = batch.column(2)
         places = began.flatten()
