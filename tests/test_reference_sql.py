@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from vitrine.plans import analysis_jobs, cleaning_jobs, column_jobs, mart_jobs, quality_jobs, star_jobs
+from vitrine.plans import analysis_jobs, cleaning_jobs, column_jobs, mart_jobs, quality_jobs, star_jobs, stewardship_jobs
 
 from reference_compare import duck, same_rows
 
@@ -54,6 +54,11 @@ CASES = {
     "check_cnpj": (quality_jobs.check_cnpj, quality_jobs.CHECK_CNPJ_SQL),
     "check_referential": (quality_jobs.check_referential, quality_jobs.CHECK_REFERENTIAL_SQL),
     "quality_suite": (quality_jobs.quality_suite, quality_jobs.QUALITY_SUITE_SQL),
+    "cleaning_rejects": (stewardship_jobs.cleaning_rejects, stewardship_jobs.CLEANING_REJECTS_SQL),
+    "business_history": (stewardship_jobs.business_history, stewardship_jobs.BUSINESS_HISTORY_SQL),
+    "sales_corrections": (stewardship_jobs.sales_corrections, stewardship_jobs.SALES_CORRECTIONS_SQL),
+    "late_arrivals": (stewardship_jobs.late_arrivals, stewardship_jobs.LATE_ARRIVALS_SQL),
+    "invalid_cnpj_report": (stewardship_jobs.invalid_cnpj_report, stewardship_jobs.INVALID_CNPJ_REPORT_SQL),
     "quality_before_after": (quality_jobs.quality_before_after, quality_jobs.QUALITY_BEFORE_AFTER_SQL),
 }
 

@@ -8,7 +8,7 @@ sends at most one row per map task across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.cnpj import clean_digits, cnpj_digits
@@ -49,19 +49,38 @@ def drop_orphans(sales: DataFrame, businesses: DataFrame) -> DataFrame:
     return lookup_join(sales, ids, "business_id", "left_semi")
 
 
-def clean_businesses(bronze: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """Standard business register: one row per business_id, first delivery wins.
+class RowCounts:
+    """Rows that enter a cleaning and rows that leave it, counted while its result is written.
+
+    Both figures come from the writing job itself; reading them before a job has
+    run waits for one.
+    """
+
+    def __init__(self) -> None:
+        self._entered, self._left = Observation(), Observation()
+
+    def entering(self, bronze: DataFrame) -> DataFrame:
+        return bronze.observe(self._entered, F.count(F.lit(1)).alias("rows"))
+
+    def leaving(self, cleaned: DataFrame) -> DataFrame:
+        return cleaned.observe(self._left, F.count(F.lit(1)).alias("rows"))
+
+    @property
+    def removed(self) -> int:
+        return self._entered.get["rows"] - self._left.get["rows"]
+
+
+def standard_businesses(bronze: DataFrame) -> DataFrame:
+    """Every register row that has a business_id, in the standard form, repeats included.
 
     Text columns become '' when null with white space collapsed; names are
     title-cased and states upper-cased; an invalid tax id becomes null; the
     opening date and head count are parsed. A bad value never drops a row.
     """
-    if observation is not None:
-        bronze = bronze.observe(observation, F.count(F.lit(1)).alias("linhas_entrada"))
     rows = drop_null_keys(normalize_headers(bronze), "business_id")
     staged = rows.withColumn("_cnpj_digits", cnpj_digits("cnpj")).withColumn(
         "_abertura_txt", strip_whitespace("data_abertura"))
-    parsed = staged.select(
+    return staged.select(
         "business_id",
         normalize_name("nome").alias("nome"),
         clean_digits("_cnpj_digits").alias("cnpj"),
@@ -77,22 +96,19 @@ def clean_businesses(bronze: DataFrame, observation: Observation | None = None)
         "data_ingestao",
         ORDER,
     )
-    return keep_first(parsed, "business_id")
 
 
-def clean_transactions(bronze: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """Standard sales: one row per kept transaction_id.
+def clean_businesses(bronze: DataFrame) -> DataFrame:
+    """Standard business register: one row per business_id, first delivery wins."""
+    return keep_first(standard_businesses(bronze), "business_id")
 
-    The first row of an id in load order decides it before validation, so an
-    invalid first copy removes the id. Rows without a date or with an amount
-    that is null, zero or negative are dropped; ratings outside 1 to 5 become null.
 
-    Values are parsed before the deduplication shuffle (at scan parallelism,
-    once per row) and the validity filter runs after it, so the per-key limit
-    still runs on the map side and no parse is evaluated twice.
+def standard_transactions(bronze: DataFrame) -> DataFrame:
+    """Every sales row that has a transaction_id, in the standard form, repeats and invalid rows included.
+
+    A date that doesn't parse and an amount that isn't one become null, ratings
+    outside 1 to 5 as well.
     """
-    if observation is not None:
-        bronze = bronze.observe(observation, F.count(F.lit(1)).alias("linhas_entrada"))
     rows = drop_null_keys(normalize_headers(bronze), "transaction_id")
     staged = rows.select(
         "transaction_id",
@@ -106,7 +122,7 @@ def clean_transactions(bronze: DataFrame, observation: Observation | None = None
         "data_ingestao",
         ORDER,
     )
-    parsed = staged.select(
+    return staged.select(
         "transaction_id",
         "business_id",
         parse_trimmed_dates("_data_txt").alias("data_venda"),
@@ -118,5 +134,22 @@ def clean_transactions(bronze: DataFrame, observation: Observation | None = None
         "data_ingestao",
         ORDER,
     )
-    first = keep_first(parsed, "transaction_id")
-    return first.where(F.col("data_venda").isNotNull() & (F.col("valor") > 0))
+
+
+def is_valid_sale() -> Column:
+    """Whether a standard sale has a date and an amount above zero."""
+    return F.col("data_venda").isNotNull() & F.coalesce(F.col("valor") > 0, F.lit(False))
+
+
+def clean_transactions(bronze: DataFrame) -> DataFrame:
+    """Standard sales: one row per kept transaction_id.
+
+    The first row of an id in load order decides it before validation, so an
+    invalid first copy removes the id. Rows without a date or with an amount
+    that is null, zero or negative are dropped.
+
+    Values are parsed before the deduplication shuffle (at scan parallelism,
+    once per row) and the validity filter runs after it, so the per-key limit
+    still runs on the map side and no parse is evaluated twice.
+    """
+    return keep_first(standard_transactions(bronze), "transaction_id").where(is_valid_sale())

@@ -3,14 +3,21 @@ validity filtering, orphan removal, the two cleaning jobs and key numbering."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import clean
 from vitrine.plans import reference_sql as ref
 from vitrine.operators.ordering import surrogate_keys as number_rows
 from vitrine.plans.gold import star_for
+from vitrine.session import scratch_path
+from vitrine.sources.files import write_version
 from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales
 
+log = logging.getLogger(__name__)
+
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales rows with a transaction id, untouched."""
@@ -35,14 +42,22 @@ def drop_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_for(spark, data_dir)["clean_transactions"].select("transaction_id", "business_id")
 
 
+def _stored(spark: SparkSession, name: str, bronze: DataFrame, cleaning: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write a cleaned table and report how many rows the cleaning removed."""
+    rows = clean.RowCounts()
+    version = write_version(rows.leaving(cleaning(rows.entering(bronze))), scratch_path(spark, name))
+    log.info("%s: %d rows removed", name, rows.removed)
+    return spark.read.parquet(version)
+
+
 def clean_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned business register, one row per business id."""
-    return clean.clean_businesses(read_bronze_businesses(spark, data_dir))
+    """The cleaned business register, one row per business id; logs the number of removed rows."""
+    return _stored(spark, "clean_businesses", read_bronze_businesses(spark, data_dir), clean.clean_businesses)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales, one row per kept transaction id (orphans included)."""
-    return clean.clean_transactions(read_bronze_sales(spark, data_dir))
+    """The cleaned sales, one row per kept transaction id (orphans included); logs the number of removed rows."""
+    return _stored(spark, "clean_transactions", read_bronze_sales(spark, data_dir), clean.clean_transactions)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import clean, star
+from vitrine.operators.joins import is_small
 from vitrine.session import scratch_path
 from vitrine.sources.files import folder_state, latest_version, write_version
 from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales, table_path
@@ -25,10 +26,14 @@ STAR_TABLES = [
 
 @dataclass
 class Star:
-    """The written star: table name to DataFrame read back from its folder."""
+    """The written star: table name to DataFrame read back from its folder.
+
+    ``removed`` has the number of raw rows that cleaning dropped, by cleaned table.
+    """
 
     root: str
     tables: dict
+    removed: dict
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -47,9 +52,15 @@ def build_star(spark: SparkSession, bronze_biz: DataFrame, bronze_txn: DataFrame
     def path(name: str) -> str:
         return os.path.join(root, name)
 
-    t["clean_businesses"] = _write(clean.clean_businesses(bronze_biz), path("clean_businesses"))
-    kept = clean.drop_orphans(clean.clean_transactions(bronze_txn), t["clean_businesses"])
-    t["clean_transactions"] = _write(kept, path("clean_transactions"))
+    biz_rows, txn_rows = clean.RowCounts(), clean.RowCounts()
+    t["clean_businesses"] = _write(biz_rows.leaving(clean.clean_businesses(biz_rows.entering(bronze_biz))),
+                                   path("clean_businesses"))
+    valid = clean.clean_transactions(txn_rows.entering(bronze_txn))
+    if not is_small(t["clean_businesses"]):
+        # The orphan check then reads the sales several times; it shouldn't clean them each time.
+        valid = _write(valid, path("valid_transactions"))
+    t["clean_transactions"] = _write(txn_rows.leaving(clean.drop_orphans(valid, t["clean_businesses"])),
+                                     path("clean_transactions"))
     t["dim_category"] = _write(star.dim_category(t["clean_businesses"]), path("dim_category"))
     t["dim_time"] = _write(star.dim_time(t["clean_transactions"]), path("dim_time"))
     t["dim_business"] = _write(star.dim_business(t["clean_businesses"], t["dim_category"]), path("dim_business"))
@@ -57,7 +68,7 @@ def build_star(spark: SparkSession, bronze_biz: DataFrame, bronze_txn: DataFrame
                              path("fact_sales"))
     t["business_metrics"] = _write(star.business_metrics(t["fact_sales"], t["dim_business"]),
                                    path("business_metrics"))
-    return Star(root, t)
+    return Star(root, t, {"clean_businesses": biz_rows.removed, "clean_transactions": txn_rows.removed})
 
 
 _STARS: dict = {}

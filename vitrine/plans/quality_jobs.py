@@ -9,7 +9,10 @@ from vitrine.functions.numeric import parse_money
 from vitrine.operators import quality as q
 from vitrine.plans import reference_sql as ref
 from vitrine.plans.gold import star_for
+from vitrine.session import scratch_path
+from vitrine.sources.files import write_version
 from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales
+from vitrine.sources.report import build_report, save_report
 
 _RESULT = q.CHECK_COLUMNS
 
@@ -48,10 +51,17 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.quality_suite(read_bronze_businesses(spark, data_dir), read_bronze_sales(spark, data_dir))
 
 
-def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_before_after(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
+    """The sixteen checks before and after cleaning; also saves them as a report document.
+
+    Reports go to ``report_folder``, by default a new folder of the session's scratch space.
+    """
     s = star_for(spark, data_dir)
-    return q.quality_before_after(read_bronze_businesses(spark, data_dir), read_bronze_sales(spark, data_dir),
-                                  s["clean_businesses"], s["clean_transactions"])
+    checks = q.quality_before_after(read_bronze_businesses(spark, data_dir), read_bronze_sales(spark, data_dir),
+                                    s["clean_businesses"], s["clean_transactions"])
+    stored = spark.read.parquet(write_version(checks, scratch_path(spark, "checks")))
+    save_report(build_report(stored), report_folder or scratch_path(spark, "quality"))
+    return stored
 
 
 def quality_gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:

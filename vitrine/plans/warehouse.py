@@ -187,6 +187,22 @@ def refresh_fact(wh: Warehouse, kept_sales: DataFrame, batch_id: str) -> bool:
     return True
 
 
+def replace_fact(wh: Warehouse, fact: DataFrame, businesses: DataFrame, batch_id: str) -> bool:
+    """Replace the stored fact with a built one, whose business keys are those of ``businesses``.
+
+    The keys are translated to the stored dimension by business_id; nothing else
+    of the fact is computed again. An empty fact keeps the stored one. Returns
+    whether the fact was replaced.
+    """
+    if fact.isEmpty():
+        return False
+    stored = wh.read("dim_business").select("business_id", F.col("business_key").alias("_stored_key"))
+    keys = businesses.select("business_id", "business_key").join(stored, "business_id").drop("business_id")
+    translated = lookup_join(fact, keys, "business_key", "left").withColumn("business_key", F.col("_stored_key"))
+    wh.replace("fact_sales", translated.withColumn("batch_id", F.lit(batch_id)))
+    return True
+
+
 def append_run_log(wh: Warehouse, etapa: str, status: str, registros: int | None, duracao_seg: float | None,
                    detalhes: str | None, now: datetime | None = None) -> bool:
     """Append one stage record with the next id; a failure only warns and returns False."""

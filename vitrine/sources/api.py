@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.text import null_missing_tokens
 from vitrine.operators.ordering import surrogate_keys
-from vitrine.schemas import BRONZE_ORDER, BUSINESS_RAW_FIELDS, ORDER, SALES_RAW_FIELDS
+from vitrine.schemas import BUSINESS_RAW_FIELDS, ORDER, SALES_RAW_FIELDS
 from vitrine.sources.landing import read_table
 
 RECORDS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
@@ -82,7 +82,3 @@ def read_api_bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     txn = api_bronze(paged_records(pages, "transactions"), SALES_RAW_FIELDS)
     return biz, txn
 
-
-def with_bronze_order(df: DataFrame) -> DataFrame:
-    """Copy ``ingest_order`` into the bronze order column ``_ingest_order``."""
-    return df.withColumn(BRONZE_ORDER, F.col(ORDER))
