@@ -69,13 +69,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_estimates_of_short_texts_are_unbiased():
     pick = np.random.default_rng(2)
-    functions, lost = near_dedup._functions(near_dedup.FINE[0]), 0
+    kind, lost = (2048, 1), 0
+    functions = near_dedup._functions(kind[0])
     for _ in range(200):
         values = pick.integers(0, 1 << 64, 20, np.uint64)
-        one, other = (near_dedup._packed(near_dedup._minima(x, *functions)[None], near_dedup.FINE[1])[0]
+        one, other = (near_dedup._packed(near_dedup._minima(x, *functions)[None], kind[1])[0]
                       for x in (values[:18], values[2:]))
-        equal = near_dedup.FINE[0] - sum(int(x).bit_count() for x in one ^ other)
-        lost += 2 * equal / near_dedup.FINE[0] - 1 < near_dedup._likely(0.8, near_dedup.FINE)
+        equal = kind[0] - sum(int(x).bit_count() for x in one ^ other)
+        lost += 2 * equal / kind[0] - 1 < near_dedup._likely(0.8, kind)
     assert lost == 0
 
 
@@ -87,3 +88,26 @@ def test_groups_of_short_texts_that_differ_by_a_word(make_docs, words):
     rows = list(enumerate(texts))
     got = near_duplicate_groups(make_docs(rows), words=2).collect()
     assert {r.doc_id: r.component_id for r in got} == expected_groups(rows, 2)
+
+
+def test_dense_group_around_the_threshold(make_docs, words, spark, monkeypatch):
+    # Copies of one text with more and more replaced words: many pairs lie just below the threshold.
+    base = words(100).split()
+    rows = []
+    for k in range(150):
+        own = list(base)
+        for at in range(k % 15):
+            own[(7 * k + 13 * at) % 100] = f"w{k}x{at}"
+        rows.append((k, " ".join(own)))
+    compared = []
+    confirmed = near_dedup._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    got = near_duplicate_groups(make_docs(rows), words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected_groups(rows, 2)
+    # Each text meets the first centres of its bands; after that hardly any pair is left to compare.
+    assert compared[-1] < 150

@@ -5,13 +5,13 @@ minima; groups of minima form bands, and documents that share a band are
 compared. Only a few bits of each scrambled minimum are kept, packed into longs:
 the share of equal positions, counted with bit operations and corrected for
 chance collisions, estimates the similarity and drops weak candidates. What
-remains is confirmed on the full shingle sets. Small sets, for which estimates
-are poor, are compared in full at once.
+remains is confirmed on the full shingle sets.
 
 Groups of copies never turn into all their pairs. Equal sets count as one
 node. Within a band every node is first compared with one centre only; then
-nodes outside the centre's component are compared with other centres, and only
-those that are still apart and share a band are compared with each other.
+the members of bands that still hold several groups are compared with other
+centres. What is still apart is compared with each other only if an exact bound
+from the differences to the centre leaves a link possible.
 """
 
 from __future__ import annotations
@@ -28,14 +28,12 @@ from vitrine.llm.tokens import chunks, constants, mixed, shingles
 
 #: Rows per band and bands: two sets of similarity 0.8 share no band with probability 3e-6.
 BAND_ROWS, BANDS = 4, 24
-#: Minima, and bits kept of each: of all documents, and finer ones of those in bands with several groups.
-ROUGH, FINE = (BAND_ROWS * BANDS, 2), (2048, 1)
+#: Minima, and bits kept of each.
+ROUGH = (BAND_ROWS * BANDS, 2)
 #: Times that the bands which still hold several components get new centres.
 CENTRE_TURNS = 2
 #: Standard deviations by which the estimate may fall short of the true similarity.
 MARGIN = 4.0
-#: Shingles up to which a set is compared in full instead of by its fine signature.
-SMALL_SET = 64
 
 
 def _functions(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,25 +149,63 @@ def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(compute, "node long, members array<long>")
 
 
-def _fine_signatures(texts: DataFrame, words: int) -> DataFrame:
-    """(node, signature, members): many more hash functions than the first one, and small sets in full, others null."""
-    def compute(batches):
-        functions = _functions(FINE[0])
-        for batch in batches:
-            for row in batch.to_pylist():
-                minima = _minima(np.array(row["members"], np.int64).view(np.uint64), *functions)
-                small = row["members"] if len(row["members"]) <= SMALL_SET else None
-                yield pa.RecordBatch.from_arrays([pa.array([row["node"]]), _longs(_packed(minima[None], FINE[1])),
-                                                  pa.array([small], pa.list_(pa.int64()))],
-                                                 names=["node", "signature", "members"])
+def _with_own_share(sets: DataFrame) -> DataFrame:
+    """Add ``size`` and ``own``, the number of shingles that no other of these sets has."""
+    sets = staged(sets, "shingle-sets")
+    single = sets.select("node", F.explode("members").alias("shingle")).groupBy("shingle").agg(
+        F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    own = single.groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    return sets.join(own, "node", "left").select("node", "members", F.size("members").cast("long").alias("size"),
+                                                 F.coalesce("own", F.lit(0)).alias("own"))
 
-    return _shingle_sets(texts, words).mapInArrow(compute, "node long, signature array<long>, members array<long>")
 
+def _common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the shingles that a adds to b, the sizes x and y of both sets and the size of their common part."""
+    def side(name: str, to: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.col("members").alias(to))
 
-def _reaches(x: Column, y: Column, percent: int) -> Column:
-    """Whether two full shingle sets reach the similarity."""
-    common = F.size(F.array_intersect(x, y))
-    return 100 * common >= percent * (F.size(x) + F.size(y) - common)
+    both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").withColumn("adds", F.array_except("x", "y"))
+    return both.select("a", "b", "adds", F.size("x").cast("long").alias("x"), F.size("y").cast("long").alias("y")).withColumn(
+        "common", F.col("x") - F.size("adds"))
+
+
+def _possible_pairs(left: DataFrame, placed: DataFrame, met: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of a band that may be links although their labels differ.
+
+    A set is described by its difference from the band's centre c: r shingles of c
+    that it lacks and a that it adds. Two sets x and y have at most
+    |c| - r_x - r_y shingles in common plus those that both differences hold. To
+    reach the similarity of p percent, the differences must share at least
+    w_x + w_y - |c| (100 - p) / (100 + p) shingles, with w = (100 r + p a) / (100 + p).
+    But they can't share what no other set that meets the centre adds. So copies that differ from a
+    text in ways of their own are ruled out by a few numbers each, without being
+    compared with one another. The bound is exact: no link is lost.
+    """
+    single = met.select("a", "b", F.explode("adds").alias("shingle")).groupBy("b", "shingle").agg(
+        F.min("a").alias("a"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    own = single.groupBy("a", "b").agg(F.count(F.lit(1)).alias("own"))
+    lacks, adds = F.col("y") - F.col("common"), F.col("x") - F.col("common")
+    weight = 100 * lacks + percent * adds
+    shared = (100 + percent) * (lacks + adds - F.coalesce("own", F.lit(0)))
+    known = met.drop("adds").join(own, ["a", "b"], "left").select(
+        F.col("a").alias("node"), F.col("b").alias("c"), (shared - weight).alias("room"),
+        (weight - (100 - percent) * F.col("y")).alias("need"))
+    rows = left.join(placed.select("band", "node", "c"), ["band", "node"]).join(known, ["node", "c"]).drop("c")
+    # First drop members for which no partner in the band has room, then bands that are left with one group.
+    most = rows.groupBy("band").agg(F.max("room").alias("most"))
+    rows = rows.join(most, "band").where("need <= most").drop("most")
+    several = rows.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    rows = staged(rows.join(several.select("band"), "band").join(bands, "node"), "open-members")
+    pairs = rows.alias("one").join(rows.alias("other"), (
+        F.col("one.band") == F.col("other.band")) & (F.col("one.label") < F.col("other.label"))
+        & (F.col("one.need") <= F.col("other.room")) & (F.col("other.need") <= F.col("one.room"))
+        & (F.get(F.array_intersect("one.bands", "other.bands"), F.lit(0)) == F.col("one.band")))
+    return pairs.select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
+
+
+def _reaches(common: Column, x: Column, y: Column, percent: int) -> Column:
+    """Whether sets of x and y shingles with so many in common reach the similarity."""
+    return 100 * common >= percent * (x + y - common)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -179,7 +215,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     sets = staged(_shingle_sets(texts.join(used, "node", "left_semi").select("node", "text"), words), "sets")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("members").alias("y")), "b"))
-    return staged(both.where(_reaches(F.col("x"), F.col("y"), percent)).select("a", "b"), "links")
+    return staged(both.where(_reaches(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent))
+                  .select("a", "b"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -224,33 +261,28 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         mixed_bands = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         return staged(placed.join(mixed_bands.select("band"), "band"), "unsettled")
 
-    def similar(one: str, other: str) -> Column:
-        x, y = F.col(f"{one}.members"), F.col(f"{other}.members")
-        estimate = estimated_similarity(F.col(f"{one}.signature"), F.col(f"{other}.signature"), FINE)
-        return F.when(x.isNotNull() & y.isNotNull(), _reaches(x, y, percent)).otherwise(
-            estimate >= _likely(percent / 100, FINE))
-
-    fine = staged(_fine_signatures(texts.join(unsettled().select("node").distinct(), "node", "left_semi").select(
-        "node", "text"), words).join(nodes.select("node", "bands"), "node"), "fine-signatures")
-    for turn in range(CENTRE_TURNS + 1):
-        left = unsettled().join(fine, "node")
-        if turn < CENTRE_TURNS:
-            # Another centre in each band: a node outside the component meets up to BANDS of its members.
-            centre = left.groupBy("band").agg(F.min_by(F.struct("node", "label", "signature", "members"), F.xxhash64(
-                "node", "band", F.lit(turn))).alias("c")).select("band", "c.*")
-            pairs = left.alias("one").join(centre.alias("other"), (F.col("one.band") == F.col("other.band"))
-                                           & (F.col("one.label") != F.col("other.label")) & similar("one", "other"))
-        else:
-            # What no centre could settle is compared within its bands, each pair in the first band it shares.
-            pairs = left.alias("one").join(left.alias("other"), (
-                F.col("one.band") == F.col("other.band")) & (F.col("one.label") < F.col("other.label")) & similar("one", "other")
-                & (F.get(F.array_intersect("one.bands", "other.bands"), F.lit(0)) == F.col("one.band")))
-        more = _confirmed(pairs.select(F.least("one.node", "other.node").alias("a"),
-                                       F.greatest("one.node", "other.node").alias("b")), texts, words, percent)
+    def relabelled(more: DataFrame) -> None:
+        nonlocal links, labels
         if not more.isEmpty():
             links = links.unionByName(more)
             labels = connected_components(links)
 
+    left = unsettled()
+    sets = staged(_with_own_share(_shingle_sets(texts.join(left.select("node").distinct(), "node", "left_semi").select(
+        "node", "text"), words)), "sets")
+    for turn in range(CENTRE_TURNS):
+        # Any centre gives right results. Earlier turns take any member, so that a band with several groups gets
+        # several centres; the last one takes a copy that has little to itself, as it lies close to all others.
+        rank = F.struct(F.col("own") / F.col("size") if turn == CENTRE_TURNS - 1 else F.lit(0), F.xxhash64("node", F.lit(turn)))
+        centres = left.join(sets.select("node", "own", "size"), "node").groupBy("band").agg(F.min_by("node", rank).alias("c"))
+        placed = left.drop("label").join(centres, "band")
+        met = staged(_common(placed.select(F.col("node").alias("a"), F.col("c").alias("b")).distinct(), sets), "met")
+        relabelled(met.where(F.col("a") != F.col("b")).where(_reaches(F.col("common"), F.col("x"), F.col("y"), percent))
+                   .select("a", "b"))
+        left = unsettled()
+    pairs = likely(_possible_pairs(left, placed, met, nodes.select("node", "bands"), percent))
+    relabelled(_confirmed(pairs, texts, words, percent))
+
     grouped = nodes.select("set_id", "node", "least_id").join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
     least = grouped.groupBy("label").agg(F.min("least_id").alias("component_id"))
