@@ -183,13 +183,13 @@ def _possible_pairs(left: DataFrame, placed: DataFrame, met: DataFrame, bands: D
     """
     single = met.select("a", "b", F.explode("adds").alias("shingle")).groupBy("b", "shingle").agg(
         F.min("a").alias("a"), F.count(F.lit(1)).alias("n")).where("n = 1")
-    own = single.groupBy("a", "b").agg(F.count(F.lit(1)).alias("own"))
-    lacks, adds = F.col("y") - F.col("common"), F.col("x") - F.col("common")
-    weight = 100 * lacks + percent * adds
-    shared = (100 + percent) * (lacks + adds - F.coalesce("own", F.lit(0)))
-    known = met.drop("adds").join(own, ["a", "b"], "left").select(
-        F.col("a").alias("node"), F.col("b").alias("c"), (shared - weight).alias("room"),
-        (weight - (100 - percent) * F.col("y")).alias("need"))
+    own = single.groupBy("a", "b").agg(F.collect_list("shingle").alias("own"))
+    lacks = F.col("y") - F.col("common")
+    weight = 100 * lacks + percent * F.size("adds")
+    shared = F.array_except("adds", F.coalesce("own", F.array().cast("array<long>")))
+    known = met.join(own, ["a", "b"], "left").select(
+        F.col("a").alias("node"), F.col("b").alias("c"), lacks.alias("lacks"), shared.alias("shared"), weight.alias("weight"),
+        ((100 + percent) * (lacks + F.size(shared)) - weight).alias("room"), (weight - (100 - percent) * F.col("y")).alias("need"))
     rows = left.join(placed.select("band", "node", "c"), ["band", "node"]).join(known, ["node", "c"]).drop("c")
     # First drop members for which no partner in the band has room, then bands that are left with one group.
     most = rows.groupBy("band").agg(F.max("room").alias("most"))
@@ -199,6 +199,8 @@ def _possible_pairs(left: DataFrame, placed: DataFrame, met: DataFrame, bands: D
     pairs = rows.alias("one").join(rows.alias("other"), (
         F.col("one.band") == F.col("other.band")) & (F.col("one.label") < F.col("other.label"))
         & (F.col("one.need") <= F.col("other.room")) & (F.col("other.need") <= F.col("one.room"))
+        & (F.col("one.need") + F.col("other.weight") <= (100 + percent) * (
+            F.least("one.lacks", "other.lacks") + F.size(F.array_intersect("one.shared", "other.shared"))))
         & (F.get(F.array_intersect("one.bands", "other.bands"), F.lit(0)) == F.col("one.band")))
     return pairs.select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
 
