@@ -26,6 +26,13 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _without(lines: Column, cut: Column) -> Column:
+    """The lines that are not at the sorted positions ``cut``, put together from the stretches between these."""
+    starts = F.concat(F.array(F.lit(0)), F.transform(cut, lambda at: at + 1))
+    ends = F.concat(cut, F.array(F.size(lines)))
+    return F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 1, b - a)))
+
+
 def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
@@ -68,24 +75,25 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     """Remove boilerplate lines from every text; all rows, other columns and their order stay.
 
     Only a text of which several sites share every line is left as it is: it is
-    a copy of a whole document, which near-duplicate removal handles. Null texts stay null. With ``removed_col``, a column of that name
+    a copy of a whole document, which near-duplicate removal handles. Null and
+    empty texts stay as they are. With ``removed_col``, a column of that name
     holds the number of lines removed.
     """
     found = staged(shared_lines(docs, site_col, text_col, min_sites), "shared-lines")
-    text = F.col(text_col)
-    places = docs.select(F.xxhash64(text).alias("_text_key"), F.explode(_lines(text)).alias("_line"))
-    places = places.select("_text_key", _key(F.col("_line")).alias("line"))
-    marked = (split_join(places, found, "line", F.col("_text_key")).distinct()
-              .groupBy("_text_key").agg(F.collect_list("line").alias("_shared"), F.collect_list(F.when(F.col("boilerplate"), F.col("line"))).alias("_found"))
-              .where(F.size("_found") > 0))
-    joined = split_join(docs.withColumn("_text_key", F.xxhash64(text)), staged(marked, "marked"), "_text_key",
-                         F.monotonically_increasing_id(), "left")
-    kept = F.filter(_lines(text), lambda line: ~F.array_contains(F.col("_found"), _key(line)))
-    joined = joined.withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
-    own = F.exists("_kept", lambda line: (F.trim(line) != "") & ~F.array_contains(F.col("_shared"), _key(line)))
+    places = docs.select(F.xxhash64(text_col).alias("text_key"), F.posexplode(_lines(F.col(text_col))).alias("at", "line"))
+    places = places.select("text_key", "at", _key(F.col("line")).alias("line"))
+    marked = (split_join(places, found, "line", F.col("text_key")).distinct().groupBy("text_key").agg(
+        F.count(F.lit(1)).alias("shared"), F.sort_array(F.collect_list(F.when(F.col("boilerplate"), F.col("at")))).alias("cut"))
+        .where(F.size("cut") > 0))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(text_col).alias("text_key"))
+    joined = split_join(rows, staged(marked, "marked"), "text_key", F.monotonically_increasing_id(), "left")
+    text = F.col("row")[text_col]
+    own = F.size(F.filter(_lines(text), lambda line: F.trim(line) != "")) > F.col("shared")
+    # The lambda splits the text once for all stretches.
+    kept = F.transform(F.array(_lines(text)), lambda lines: F.array_join(_without(lines, F.col("cut")), "\n"))[0]
     cut = F.coalesce(own, F.lit(False))
-    columns = [F.when(cut, F.array_join("_kept", "\n")).otherwise(text).alias(text_col) if c == text_col else F.col(f"`{c}`")
+    columns = [F.when(cut, kept).otherwise(text).alias(c) if c == text_col else F.col("row")[c].alias(c)
                for c in docs.columns if c != removed_col]
     if removed_col:
-        columns.append(F.when(cut, F.size(_lines(text)) - F.size("_kept")).otherwise(0).alias(removed_col))
+        columns.append(F.when(cut, F.size("cut")).otherwise(0).alias(removed_col))
     return joined.select(*columns)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.staging import staged
+from vitrine.llm.staging import free_name, staged
 from vitrine.llm.tokens import chunks, constants, mixed, shingles
 
 #: Rows per band and bands: two sets of similarity 0.8 share no band with probability 3e-6.
@@ -302,7 +302,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     Rows without id stay. Documents without words are kept.
     """
     groups = near_duplicate_groups(docs, words, percent, id_col, text_col)
+    gone_id, gone_key = free_name(docs, "gone_id"), free_name(docs, "gone_key")
     gone = groups.where(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
-    return docs.join(gone, (docs[id_col] == F.col("_gone_id")) & (F.xxhash64(docs[text_col]) == F.col("_gone_key")),
-                     "left_anti")
+        F.col(id_col).alias(gone_id), F.col("text_key").alias(gone_key)).distinct()
+    return docs.join(gone, (docs[id_col] == F.col(gone_id)) & (F.xxhash64(docs[text_col]) == F.col(gone_key)), "left_anti")

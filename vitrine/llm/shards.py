@@ -40,8 +40,8 @@ def assign_shards(rows: DataFrame, n_shards: int, source_col: str = "source", se
     """
     rows = rows.drop("shard", "slot")
     names = [f"`{c}`" for c in rows.columns]
-    mixed = rows.withColumn("_source", F.col(source_col)).withColumn(
-        "_shuffled", F.pmod(F.xxhash64(F.lit(seed), *names), F.lit(1 << 52)))
+    mixed = rows.select(F.struct(*names).alias("_row"), F.col(source_col).alias("_source"),
+                        F.pmod(F.xxhash64(F.lit(seed), *names), F.lit(1 << 52)).alias("_shuffled"))
     sizes = rows.groupBy(F.col(source_col).alias("_of")).agg(F.count(F.lit(1)).alias("_size"))
     total = rows.agg(F.count(F.lit(1))).first()[0]
     sliced = mixed.join(sizes, F.col("_source").eqNullSafe(F.col("_of"))).withColumn(
@@ -55,7 +55,7 @@ def assign_shards(rows: DataFrame, n_shards: int, source_col: str = "source", se
     shard = F.expr(f"(_position * {n_shards}L) div {max(total, 1)}L")
     first = F.expr(f"(shard * {total}L + {n_shards - 1}L) div {n_shards}L")
     return placed.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("_position") - first).select(
-        *names, "shard", "slot")
+        "_row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.llm.staging import free_name
 from vitrine.llm.tokens import PUNCTUATION, Chunk, chunks
 
 #: Words are hashed into 2 ** FEATURE_BITS weights.
@@ -139,7 +140,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", to: str
     The column ``to`` is replaced if it exists; all other columns are kept.
     """
     docs = docs.drop(to)
-    rows = docs.withColumn("_lower", F.lower(text_col))
+    rows = docs.withColumn(free_name(docs, "lower"), F.lower(text_col))
     schema = T.StructType([*docs.schema.fields, T.StructField(to, T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
