@@ -56,6 +56,7 @@ CASES = {
     "quality_suite": (quality_jobs.quality_suite, quality_jobs.QUALITY_SUITE_SQL),
     "cleaning_rejects": (stewardship_jobs.cleaning_rejects, stewardship_jobs.CLEANING_REJECTS_SQL),
     "business_history": (stewardship_jobs.business_history, stewardship_jobs.BUSINESS_HISTORY_SQL),
+    "sales_as_registered": (stewardship_jobs.sales_as_registered, stewardship_jobs.SALES_AS_REGISTERED_SQL),
     "sales_corrections": (stewardship_jobs.sales_corrections, stewardship_jobs.SALES_CORRECTIONS_SQL),
     "late_arrivals": (stewardship_jobs.late_arrivals, stewardship_jobs.LATE_ARRIVALS_SQL),
     "invalid_cnpj_report": (stewardship_jobs.invalid_cnpj_report, stewardship_jobs.INVALID_CNPJ_REPORT_SQL),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.cnpj import cnpj_digits, cnpj_is_valid
 from vitrine.functions.dates import parse_mixed_dates
 from vitrine.functions.numeric import parse_money
+from vitrine.functions.regions import state_to_region
 from vitrine.functions.text import strip_whitespace
 from vitrine.operators.clean import clean_transactions, is_valid_sale, standard_businesses, standard_transactions
 from vitrine.operators.joins import lookup_join
@@ -66,6 +67,23 @@ def business_history(bronze: DataFrame) -> DataFrame:
         F.lead("data_ingestao").over(deliveries).alias("valido_ate"))
 
 
+def sales_as_registered(kept_sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Each sale with the name and place that its business had on the day of the sale.
+
+    That is the latest version valid from that day or earlier, or the first one
+    for sales made before the business was registered. The versions of a business
+    travel as one row, so every sale meets exactly one row and stays one row.
+    """
+    version = F.struct("versao", F.to_date("valido_de").alias("desde"), "nome", "cidade", "estado")
+    versions = history.groupBy("business_id").agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+    sales = kept_sales.select("transaction_id", "business_id", F.to_date("data_venda").alias("data"), "valor")
+    known = F.filter("_versions", lambda v: v["desde"] <= F.col("data"))
+    found = lookup_join(sales, versions, "business_id", "left").withColumn(
+        "_v", F.coalesce(F.try_element_at(known, F.lit(-1)), F.get("_versions", F.lit(0))))
+    return found.select("transaction_id", "business_id", "data", "_v.versao", "_v.nome", "_v.cidade", "_v.estado",
+                        state_to_region("_v.estado").alias("regiao"), "valor")
+
+
 def sales_corrections(bronze: DataFrame) -> DataFrame:
     """Sales whose latest valid copy differs from the first copy, which the warehouse keeps.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import stewardship
 from vitrine.plans import reference_sql as ref
+from vitrine.plans.gold import star_for
 from vitrine.schemas import ORDER
 from vitrine.session import scratch_path
 from vitrine.sources.files import write_version
@@ -51,6 +52,11 @@ def business_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_version(history, scratch_path(spark, "business-history")))
 
 
+def sales_as_registered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with the name and place that their business had on the day of the sale."""
+    return stewardship.sales_as_registered(star_for(spark, data_dir)["clean_transactions"], business_history(spark, data_dir))
+
+
 def sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose latest valid copy differs from the one the warehouse keeps."""
     return stewardship.sales_corrections(read_bronze_sales(spark, data_dir))
@@ -92,6 +98,13 @@ BUSINESS_HISTORY_SQL = "WITH " + ref.BRONZE_CTE + (
     "SELECT business_id, CAST(row_number() OVER v AS INTEGER) AS versao, " + ", ".join(stewardship.TRACKED)
     + ", data_ingestao AS valido_de, lead(data_ingestao) OVER v AS valido_ate FROM starts "
     "WINDOW v AS (PARTITION BY business_id ORDER BY ingest_order)")
+SALES_AS_REGISTERED_SQL = "WITH " + ref.STAR_CTE + f", history AS ({BUSINESS_HISTORY_SQL}), " + (
+    "sales AS (SELECT transaction_id, business_id, CAST(data_venda AS DATE) AS data, valor FROM kept), "
+    "chosen AS (SELECT s.transaction_id, coalesce(max(h.versao) FILTER (CAST(h.valido_de AS DATE) <= s.data), 1) AS versao "
+    "FROM sales s JOIN history h USING (business_id) GROUP BY s.transaction_id) "
+    "SELECT s.transaction_id, s.business_id, s.data, h.versao, h.nome, h.cidade, h.estado, " + ref.region("h.estado")
+    + " AS regiao, s.valor FROM sales s JOIN chosen c USING (transaction_id) "
+    "JOIN history h ON h.business_id = s.business_id AND h.versao = c.versao")
 SALES_CORRECTIONS_SQL = "WITH " + ref.BRONZE_CTE + (
     ", raw AS (SELECT transaction_id, ingest_order, " + ref.date("data_venda") + " AS dia, " + ref.money("valor") + " AS valor, "
     "upper(" + ref.norm("canal") + ") AS canal, " + ref.num("avaliacao") + " AS nota FROM bronze_txn "
