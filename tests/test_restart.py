@@ -81,6 +81,18 @@ def test_stream_of_loads_cut_into_files_in_any_order(spark, small_dir, tmp_dir,
     assert all(abs(daily[d].receita - sum(v)) < 0.01 for d, v in days.items())
 
 
+def test_batches_compare_only_repeated_sales(spark, small_dir, tmp_dir):
+    raw = read_table(spark, small_dir, "txn_raw")
+    for k in range(2):
+        sales.process_batch(spark, tmp_dir, raw.where(F.col("ingest_order") % 2 == k), k)
+    table = sales.clean_sales_table(spark, tmp_dir)
+    expected = clean_transactions(read_bronze_sales(spark, small_dir)).select("transaction_id", "valor").collect()
+    assert sorted(map(tuple, table.select("transaction_id", "valor").collect())) == sorted(map(tuple, expected))
+    # Sales of one batch are read as stored; only those that both batches brought are grouped.
+    moved = table.where("valor is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in moved and "LeftAnti" in moved
+
+
 def test_stopped_export_starts_again_and_foreign_folders_are_refused(spark, tmp_dir):
     df = spark.range(3)
     path = os.path.join(tmp_dir, "mine")

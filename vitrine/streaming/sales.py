@@ -23,7 +23,10 @@ from pyspark.sql import types as T
 from vitrine.functions.dates import parse_trimmed_dates
 from vitrine.functions.numeric import coerce_numeric, null_out_of_range, parse_compact_money, strip_money_noise
 from vitrine.functions.text import normalize_label, strip_whitespace
+from vitrine.operators.clean import keep_first
+from vitrine.operators.joins import lookup_join
 from vitrine.schemas import ORDER, SALES_RAW_FIELDS
+from vitrine.session import scratch_path
 from vitrine.sources.files import latest_version, list_dirs, write_version
 from vitrine.sources.landing import with_missing_as_null
 
@@ -35,8 +38,7 @@ DAILY_SCHEMA = "dia date, qtd_vendas bigint, receita double"
 def first_rows(rows: DataFrame) -> DataFrame:
     """Per transaction_id, the first row by load order."""
     known = with_missing_as_null(rows, SALES_RAW_FIELDS).where(F.col("transaction_id").isNotNull())
-    payload = F.struct(*[F.col(c) for c in SALES_RAW_FIELDS], F.col("data_ingestao"), F.col(ORDER))
-    return known.groupBy("transaction_id").agg(F.min_by(payload, F.col(ORDER)).alias("first")).select("first.*")
+    return keep_first(known.select(*SALES_RAW_FIELDS, "data_ingestao", ORDER).repartition("transaction_id"), "transaction_id")
 
 
 def clean_first_rows(rows: DataFrame) -> DataFrame:
@@ -64,10 +66,34 @@ def _versions(spark: SparkSession, folder: str, before: int | None = None) -> li
     return [v for v in found if v]
 
 
+def _stored_apart(keys: DataFrame) -> DataFrame:
+    """Write the few keys of a search, so that their size is known and joins can broadcast them."""
+    path = scratch_path(keys.sparkSession, "stream-keys")
+    keys.write.parquet(path)
+    return keys.sparkSession.read.parquet(path)
+
+
+def _with_key(rows: DataFrame) -> DataFrame:
+    """Add a short hash of the transaction id. Searches move only hashes; ids that share one are told apart afterwards."""
+    return rows.withColumn("_key", F.xxhash64("transaction_id"))
+
+
 def _current(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The stored row of each transaction id: the one that comes first in load order."""
-    rows = spark.read.parquet(*paths)
-    return rows.groupBy("transaction_id").agg(F.min_by(F.struct(*rows.columns), F.col(ORDER)).alias("r")).select("r.*")
+    """The stored row of each transaction id: the one that comes first in load order.
+
+    Only ids that several batches stored are compared, all other rows are read as they are.
+    """
+    rows = _with_key(spark.read.parquet(*paths))
+    several = _stored_apart(rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key"))
+    return lookup_join(rows, several, "_key", "left_anti").unionByName(
+        keep_first(lookup_join(rows, several, "_key", "left_semi"), "transaction_id")).drop("_key")
+
+
+def _stored_before(spark: SparkSession, paths: list[str], batch: DataFrame) -> DataFrame:
+    """The stored row of each transaction id of ``batch`` that earlier batches brought too."""
+    rows = _with_key(spark.read.parquet(*paths))
+    again = _stored_apart(_with_key(batch).select("_key").join(rows.select("_key"), "_key", "left_semi").distinct())
+    return keep_first(lookup_join(rows, again, "_key", "left_semi"), "transaction_id").drop("_key")
 
 
 def process_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int) -> None:
@@ -75,7 +101,7 @@ def process_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int
     cleaned = clean_first_rows(first_rows(rows))
     earlier = _versions(spark, os.path.join(root, SALES), batch_id)
     if earlier:
-        stored = _current(spark, earlier).select("transaction_id", F.col(ORDER).alias("_order"), F.when(
+        stored = _stored_before(spark, earlier, rows.where(F.col("transaction_id").isNotNull())).select("transaction_id", F.col(ORDER).alias("_order"), F.when(
             F.col("valida"), F.struct(F.to_date("data_venda").alias("dia"), "valor")).alias("substitui"))
         cleaned = (cleaned.join(stored, "transaction_id", "left")
                    .where(F.col("_order").isNull() | (F.col(ORDER) < F.col("_order"))).drop("_order"))
