@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import clean, marts
 from vitrine.operators.ordering import surrogate_keys
-from vitrine.plans.gold import star_for
-from vitrine.sources.landing import read_bronze_sales
+from vitrine.plans.gold import build_star, star_for
+from vitrine.sources.landing import read_bronze_businesses, read_bronze_sales, read_table, spread
 
 
 def plan(df) -> str:
@@ -45,3 +45,14 @@ def test_fact_scan_reads_only_needed_columns(spark, small_dir):
     s = star_for(spark, small_dir)
     text = s["fact_sales"].groupBy("canal").agg(F.sum("valor"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<valor:double,canal:string>" in text
+
+
+def test_star_build_sorts_shares_of_the_sales_not_input_splits(spark, small_dir, tmp_dir, monkeypatch):
+    plans, real = [], clean.clean_transactions
+    monkeypatch.setattr(clean, "clean_transactions", lambda bronze: plans.append(plan(real(bronze))) or real(bronze))
+    build_star(spark, read_bronze_businesses(spark, small_dir), read_table(spark, small_dir, "txn_raw").repartition(8), tmp_dir)
+    assert plans[0].count("Exchange ") == 1 and plans[0].index("Exchange ") > plans[0].rindex("Sort [")
+
+
+def test_few_splits_are_spread_by_their_size(spark):
+    assert "REPARTITION_BY_COL" in plan(spread(spark.range(0, 10, 1, 1), "id"))
