@@ -22,6 +22,14 @@ def test_csv_round_trip_keeps_null_and_empty_apart(spark, tmp_dir):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_csv_files_stay_small_and_in_order(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "t")
+    csv.write_csv(spark.range(25).coalesce(1), path, file_rows=10)
+    files = sorted(n for n in os.listdir(path) if n.endswith(".csv"))
+    rows = [[r.id for r in csv.read_text_csv(spark, os.path.join(path, n), multi_line=True).collect()] for n in files]
+    assert [len(r) for r in rows] == [10, 10, 5] and sum(rows, []) == [str(k) for k in range(25)]
+
+
 def test_delivered_csv_tokens_and_headers(spark, tmp_dir):
     path = os.path.join(tmp_dir, "in.csv")
     with open(path, "w", encoding="utf-8") as f:
