@@ -100,3 +100,12 @@ def test_profile_sections_match_plain_python(spark, small_dir):
         readable = [r for r in rows if r[c] is not None
                     and (not isinstance(r[c], str) or pnum(r[c].replace(",", ".")) is not None)]
         assert sum(r["contagem"] for r in hist if r["coluna"] == c) == len(readable)
+
+
+def test_summary_groups_dealt_rows(spark):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), (None, None)], "x string, y string").repartition(3)
+    assert tuple(p.summary(df).first()) == (4, 2, 5, 1)
+    assert tuple(p.summary(df.limit(0)).first()) == (0, 2, 0, 0)
+    # Whole rows are not grouped within input splits first.
+    plan = p.summary(df)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and "partial_count(1)" not in plan[plan.index("REPARTITION_BY_COL"):]

@@ -129,14 +129,14 @@ def numeric_columns(df: DataFrame, kinds: dict[str, str]) -> list[str]:
 
 def summary(df: DataFrame) -> DataFrame:
     """Rows, columns, null cells and rows repeating an earlier row (nulls equal)."""
-    nulls = [F.count_if(F.col(c).isNull()) for c in df.columns]
-    total_nulls = nulls[0]
-    for x in nulls[1:]:
-        total_nulls = total_nulls + x
-    row = df.agg(
-        F.count(F.lit(1)).alias("linhas"),
-        total_nulls.alias("nulos_total"),
-        F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("_distinct"),
+    nulls = sum((F.col(c).isNull().cast("long") for c in df.columns), F.lit(0))
+    # Equal rows are dealt together before they are grouped, so a task holds a share sized by the session, not an input split.
+    rows = df.select(F.struct(*[F.col(c) for c in df.columns]).alias("_row"), nulls.alias("_nulls"))
+    groups = rows.repartition("_row").groupBy("_row").agg(F.count(F.lit(1)).alias("_n"), F.sum("_nulls").alias("_nulls"))
+    row = groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("linhas"),
+        F.coalesce(F.sum("_nulls"), F.lit(0)).alias("nulos_total"),
+        F.count(F.lit(1)).alias("_distinct"),
     )
     return row.select(
         "linhas", F.lit(len(df.columns)).cast("long").alias("colunas"), F.col("nulos_total").cast("long"),
