@@ -74,3 +74,22 @@ def test_gold_audit_and_constraints(spark):
     got = {(r["tabela"], r["restricao"]): r["violacoes"] for r in quality.constraint_audit(tables).collect()}
     assert got[("fact_sales", "unique")] == 1 and got[("fact_sales", "fk_business_key")] == 1
     assert got[("fact_sales", "fk_date_key")] == 1 and got[("dim_business", "pk")] == 0
+
+
+def test_keys_are_dealt_before_they_are_grouped(spark):
+    txn = txn_frame(spark, [(k, "B", "d", "1", "1") for k in (None, "T1", None, "T2", "T1", None, "T1")])
+    suite = quality.run_checks(txn, [quality.uniqueness_check(txn, "transaction_id")])
+    assert suite.first()["violacoes"] == 4
+    fact = txn.selectExpr("transaction_id", "1L sale_key", "1L business_key", "1 date_key", "1D valor", "1D avaliacao")
+    biz = spark.createDataFrame([(1, "B", None)], "business_key long, business_id string, categoria_key long")
+    cal = spark.createDataFrame([(1,)], "date_key int")
+    cat = spark.createDataFrame([(1, "a")], "category_key long, categoria string")
+    gold = quality.quality_gold_audit(fact, biz, cal)
+    assert {r["check_sql"]: r["quantidade"] for r in gold.collect()}["duplicados_transaction_id"] == 5
+    audit = quality.constraint_audit({"dim_category": cat, "dim_time": cal, "dim_business": biz, "fact_sales": fact})
+    found = {r["restricao"]: r["violacoes"] for r in audit.where("tabela = 'fact_sales'").collect()}
+    assert found["pk"] == 6 and found["unique"] == 5 and found["not_null"] == 3
+    # A distinct count would group the keys of a whole input split, and several in one aggregate copy every row.
+    for df in (suite, gold, audit):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "distinct" not in plan.lower() and "Expand" not in plan and "RepartitionByExpression" in plan
