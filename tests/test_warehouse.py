@@ -4,6 +4,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from vitrine.operators.clean import clean_businesses
+from vitrine.operators.joins import estimated_bytes, lookup_join
 from vitrine.operators.star import dim_business, dim_category, fact_sales
 from vitrine.plans import etl
 from vitrine.plans import warehouse as w
@@ -123,3 +124,22 @@ def test_fact_keys_resolve_against_stored_dimension(spark, small_dir, tmp_dir):
     keys = {r[0] for r in wh.read("fact_sales").select("business_key").distinct().collect()}
     assert min(keys) > 100
     assert fact_sales(s["clean_transactions"], s["dim_business"], "b").count() == wh.read("fact_sales").count()
+
+
+def test_fact_is_not_shuffled_for_its_business_keys(spark, small_dir, tmp_dir, monkeypatch):
+    s = star_for(spark, small_dir)
+    wh = w.Warehouse(spark, tmp_dir)
+    wh.create()
+    wh.replace("dim_business", s["dim_business"].withColumn("business_key", F.col("business_key") + 100))
+    sizes = []
+
+    def recorded(fact, dim, *args):
+        sizes.append(estimated_bytes(dim))
+        return lookup_join(fact, dim, *args)
+
+    monkeypatch.setattr(w, "lookup_join", recorded)
+    assert w.replace_fact(wh, s["fact_sales"], s["dim_business"], "b")
+    # The keys count by what they take, not by the product of the two tables they come from.
+    assert max(sizes) <= 2 * estimated_bytes(s["dim_business"])
+    keys = {r[0]: r[1] for r in s["fact_sales"].select("sale_key", "business_key").collect()}
+    assert {r[0]: r[1] - 100 for r in wh.read("fact_sales").select("sale_key", "business_key").collect()} == keys
