@@ -3,8 +3,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from vitrine.operators import star
 from vitrine.operators.clean import clean_businesses
 from vitrine.operators.joins import estimated_bytes, lookup_join
+from vitrine.operators.ordering import surrogate_keys
 from vitrine.operators.star import dim_business, dim_category, fact_sales
 from vitrine.plans import etl
 from vitrine.plans import warehouse as w
@@ -143,3 +145,16 @@ def test_fact_is_not_shuffled_for_its_business_keys(spark, small_dir, tmp_dir, m
     assert max(sizes) <= 2 * estimated_bytes(s["dim_business"])
     keys = {r[0]: r[1] for r in s["fact_sales"].select("sale_key", "business_key").collect()}
     assert {r[0]: r[1] - 100 for r in wh.read("fact_sales").select("sale_key", "business_key").collect()} == keys
+
+
+def test_only_the_columns_of_the_fact_are_sorted(spark, small_dir, monkeypatch):
+    s = star_for(spark, small_dir)
+    moved = []
+
+    def recorded(df, *args, **kwargs):
+        moved.extend(df.columns)
+        return surrogate_keys(df, *args, **kwargs)
+
+    monkeypatch.setattr(star, "surrogate_keys", recorded)
+    assert fact_sales(s["clean_transactions"], s["dim_business"], "b").count() == s["clean_transactions"].count()
+    assert "transaction_id" in moved and "data_ingestao" not in moved
