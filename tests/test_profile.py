@@ -40,6 +40,22 @@ def test_top_values_mode_and_correlation_insights(spark):
     assert found == {("moda", "s"), ("correlacao", "x,y")}
 
 
+def test_findings_read_the_summary_once(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "s string, n int")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    none = p.top_values(df, {}), p.correlations(df, {})
+    found = p.insights(p.summary(df).mapInArrow(counted, p.summary(df).schema), *none).where("tipo <> 'limpa'").collect()
+    assert {(r["tipo"], r["metrica"], r["mensagem"]) for r in found} == {
+        ("duplicadas", 1 / 3, "1 linhas repetidas"), ("vazias", 100 / 6, "1 células vazias")}
+    assert read.value == 1
+
+
 def test_constant_side_correlation_is_skipped(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 2.0), (3.0, 2.0)], "x double, y double")
     assert p.correlations(df, {"x": "numerica", "y": "numerica"}).count() == 0

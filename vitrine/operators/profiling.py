@@ -298,17 +298,16 @@ def grouped_histogram(values: DataFrame, bins: int = 20, groups: int | None = No
 
 def insights(summary_df: DataFrame, top: DataFrame, corr: DataFrame) -> DataFrame:
     """Findings: repeated rows, empty cells, each categorical mode, strong correlations, else 'limpa'."""
-    s = summary_df
-    dup = s.where(F.col("duplicados") > 0).select(
-        F.lit("duplicadas").alias("tipo"), F.lit("").alias("colunas"), F.lit(None).cast("string").alias("valor"),
-        (F.col("duplicados") / F.greatest(F.col("linhas"), F.lit(1))).alias("metrica"),
-        F.format_string("%d linhas repetidas", F.col("duplicados")).alias("mensagem"),
-    )
-    empty = s.where(F.col("nulos_total") > 0).select(
-        F.lit("vazias").alias("tipo"), F.lit("").alias("colunas"), F.lit(None).cast("string").alias("valor"),
-        (F.col("nulos_total") * 100.0 / (F.col("linhas") * F.col("colunas"))).alias("metrica"),
-        F.format_string("%d células vazias", F.col("nulos_total")).alias("mensagem"),
-    )
+    def finding(tipo: str, count: str, metric: Column, message: str) -> Column:
+        return F.when(F.col(count) > 0, F.struct(
+            F.lit(tipo).alias("tipo"), F.lit("").alias("colunas"), F.lit(None).cast("string").alias("valor"),
+            metric.cast("double").alias("metrica"), F.format_string(message, F.col(count)).alias("mensagem")))
+
+    # Both come from one reading of the summary, or the rows would be shuffled and compared once for each.
+    rows = summary_df.select(F.inline(F.array_compact(F.array(
+        finding("duplicadas", "duplicados", F.col("duplicados") / F.greatest(F.col("linhas"), F.lit(1)), "%d linhas repetidas"),
+        finding("vazias", "nulos_total", F.col("nulos_total") * 100.0 / (F.col("linhas") * F.col("colunas")),
+                "%d células vazias")))))
     mode = top.where(F.col("posicao") == 1).select(
         F.lit("moda").alias("tipo"), F.col("coluna").alias("colunas"), F.col("valor"),
         F.col("pct").alias("metrica"),
@@ -319,7 +318,7 @@ def insights(summary_df: DataFrame, top: DataFrame, corr: DataFrame) -> DataFram
         F.lit(None).cast("string").alias("valor"), F.col("r").alias("metrica"),
         F.format_string("correlação forte entre %s e %s", F.col("coluna_a"), F.col("coluna_b")).alias("mensagem"),
     )
-    found = dup.unionByName(empty).unionByName(mode).unionByName(strong)
+    found = rows.unionByName(mode).unionByName(strong)
     clean = found.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0).select(
         F.lit("limpa").alias("tipo"), F.lit("").alias("colunas"), F.lit(None).cast("string").alias("valor"),
         F.lit(None).cast("double").alias("metrica"), F.lit("nenhum problema encontrado").alias("mensagem"),
